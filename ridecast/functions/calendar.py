@@ -16,7 +16,7 @@ def _col(c: str | Column) -> Column:
 def parse_date(c: str | Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     """Text to date, trying each format in turn; text fitting no format raises an error."""
     col = _col(c)
-    parsed = F.coalesce(*[F.try_to_date(col, F.lit(f)) for f in formats])
+    parsed = F.coalesce(*[F.try_to_date(col, f) for f in formats])
     return F.when(col.isNull(), F.lit(None).cast("date")).when(parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit("unparseable calendar date: "), col)).cast("date")
     )
