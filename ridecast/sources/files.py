@@ -46,9 +46,11 @@ def write_csv(
     encoding: str = "UTF-8",
     header: bool = True,
     single_file: bool = False,
+    null_token: str = "",
 ) -> str:
-    """Write ``df`` as CSV in ``encoding``. Null is written as an empty field and the empty
-    string as a quoted empty field, so both read back as they were."""
+    """Write ``df`` as CSV in ``encoding``. Null is written as ``null_token`` (an empty field by
+    default) and the empty string as a quoted empty field; with a non-empty token both read
+    back exactly as they were."""
     _enable_java_charsets(df.sparkSession, encoding)
     out = df.coalesce(1) if single_file else df
     (
@@ -56,7 +58,7 @@ def write_csv(
         .option("header", str(header).lower())
         .option("encoding", encoding)
         .option("charset", encoding)
-        .option("nullValue", "")
+        .option("nullValue", null_token)
         .option("emptyValue", '""')
         .csv(path)
     )
@@ -64,9 +66,15 @@ def write_csv(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8", header: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    encoding: str = "UTF-8",
+    header: bool = True,
+    null_token: str = "",
 ) -> DataFrame:
-    """Read headered CSV in ``encoding`` with a declared schema; an empty field is null."""
+    """Read headered CSV in ``encoding`` with a declared schema; a field equal to ``null_token``
+    (by default an empty field) is null."""
     _enable_java_charsets(spark, encoding)
     return (
         spark.read.schema(schema)
@@ -74,7 +82,7 @@ def read_csv(
         .option("encoding", encoding)
         .option("charset", encoding)
         .option("mode", "FAILFAST")
-        .option("nullValue", "")
+        .option("nullValue", null_token)
         .option("emptyValue", "")
         .csv(path)
     )
@@ -91,24 +99,38 @@ def input_version(df: DataFrame) -> list[str]:
     return sorted(df.inputFiles())
 
 
-def saved_table(spark: SparkSession, root: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table saved under ``root/key`` if a complete one exists, else ``build()`` written there.
+def committed_attempt(spark: SparkSession, base: str) -> str | None:
+    """The data path of the first committed attempt saved under ``base``, or None."""
+    try:
+        marks = spark.read.schema("attempt STRING").json(f"{base}/commits/*").collect()
+    except AnalysisException:
+        return None
+    if not marks:
+        return None
+    return f"{base}/data/{sorted(m.attempt for m in marks)[0]}"
+
+
+def saved_path(spark: SparkSession, root: str, key: str, build: Callable[[], DataFrame]) -> str:
+    """The data path of the table saved under ``root/key``, building and saving it first when
+    no complete one exists.
 
     Each attempt writes its own data folder and only then a commit marker, so an attempt that
     stopped half way is never read, and a restart simply writes a new attempt."""
     base = f"{root.rstrip('/')}/{key}"
-    try:
-        marks = spark.read.schema("attempt STRING").json(f"{base}/commits/*").collect()
-    except AnalysisException:
-        marks = []
-    if marks:
-        return spark.read.parquet(f"{base}/data/{sorted(m.attempt for m in marks)[0]}")
+    found = committed_attempt(spark, base)
+    if found:
+        return found
     attempt = uuid.uuid4().hex
     write_parquet(build(), f"{base}/data/{attempt}")
     spark.createDataFrame([(attempt,)], "attempt STRING").coalesce(1).write.mode("errorifexists").json(
         f"{base}/commits/{attempt}"
     )
-    return spark.read.parquet(f"{base}/data/{attempt}")
+    return f"{base}/data/{attempt}"
+
+
+def saved_table(spark: SparkSession, root: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table saved under ``root/key`` if a complete one exists, else ``build()`` saved there."""
+    return spark.read.parquet(saved_path(spark, root, key, build))
 
 
 SUBMISSION_SCHEMA = T.StructType([T.StructField("test_id", T.LongType()), T.StructField("count", T.DoubleType())])
