@@ -18,14 +18,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.operators import ingest as IG
 from ridecast.session import new_work_dir
 from ridecast.sources import tables
-from ridecast.sources.files import cache_key, committed_attempt, input_version, saved_path
+from ridecast.sources.files import cache_key, committed_paths, input_version, saved_path
 
 
 def read_batch(spark: SparkSession, path: str, batch: str) -> DataFrame:
@@ -47,17 +46,7 @@ def load_batch(spark: SparkSession, out_dir: str, batch: str, rows: DataFrame) -
 
 def committed_loads(spark: SparkSession, out_dir: str) -> list[str]:
     """Data paths of every committed batch load under ``out_dir``."""
-    try:
-        marks = (
-            spark.read.schema("attempt STRING")
-            .json(f"{out_dir}/staged/*/*/commits/*")
-            .select(F.input_file_name().alias("f"))
-            .collect()
-        )
-    except AnalysisException:
-        return []
-    bases = sorted({m.f.split("/commits/")[0].replace("file://", "").replace("file:", "") for m in marks})
-    return [p for p in (committed_attempt(spark, b) for b in bases) if p]
+    return committed_paths(spark, f"{out_dir}/staged/*/*")
 
 
 def upsert_clean(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -128,6 +128,21 @@ def saved_path(spark: SparkSession, root: str, key: str, build: Callable[[], Dat
     return f"{base}/data/{attempt}"
 
 
+def committed_paths(spark: SparkSession, bases: str) -> list[str]:
+    """Data paths of every committed saved table whose folder matches the glob ``bases``."""
+    try:
+        marks = (
+            spark.read.schema("attempt STRING")
+            .json(f"{bases}/commits/*")
+            .select(F.input_file_name().alias("f"))
+            .collect()
+        )
+    except AnalysisException:
+        return []
+    found = sorted({m.f.split("/commits/")[0] for m in marks})
+    return [p for p in (committed_attempt(spark, b) for b in found) if p]
+
+
 def saved_table(spark: SparkSession, root: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table saved under ``root/key`` if a complete one exists, else ``build()`` saved there."""
     return spark.read.parquet(saved_path(spark, root, key, build))
