@@ -116,12 +116,19 @@ def saved_path(spark: SparkSession, root: str, key: str, build: Callable[[], Dat
 
     Each attempt writes its own data folder and only then a commit marker, so an attempt that
     stopped half way is never read, and a restart simply writes a new attempt."""
+    return saved_attempt(spark, root, key, lambda path: write_parquet(build(), path))
+
+
+def saved_attempt(spark: SparkSession, root: str, key: str, save: Callable[[str], object]) -> str:
+    """The path of the first committed attempt under ``root/key``; when there is none, ``save``
+    writes a new attempt (a table, a model, any folder) to the path it is given, which is then
+    committed and returned."""
     base = f"{root.rstrip('/')}/{key}"
     found = committed_attempt(spark, base)
     if found:
         return found
     attempt = uuid.uuid4().hex
-    write_parquet(build(), f"{base}/data/{attempt}")
+    save(f"{base}/data/{attempt}")
     spark.createDataFrame([(attempt,)], "attempt STRING").coalesce(1).write.mode("errorifexists").json(
         f"{base}/commits/{attempt}"
     )

@@ -100,3 +100,16 @@ def test_mae_hand_worked(spark):
 def test_baseline_mae_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(FC.baseline_mae_by_hour(spark, data_dir), FC.BASELINE_MAE_BY_HOUR_SQL, data_dir)
+
+
+def test_forecast_model_is_saved_once_and_reused(spark, sf001, tmp_path):
+    root = str(tmp_path / "models")
+    work = str(tmp_path / "work")
+    first, names = FC.forecast_model(spark, sf001, work, max_rounds=5, cache_root=root)
+    again, names_again = FC.forecast_model(spark, sf001, work + "2", max_rounds=5, cache_root=root)
+    assert names == names_again and len(names) == 43
+    assert first.toDebugString == again.toDebugString
+    attempts = list((tmp_path / "models").glob("*/data/*"))
+    assert len(attempts) == 1
+    other, _ = FC.forecast_model(spark, sf001, work + "3", max_rounds=6, cache_root=root)
+    assert len(list((tmp_path / "models").glob("*/data/*"))) == 2
