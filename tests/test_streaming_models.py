@@ -113,3 +113,20 @@ def test_forecast_model_is_saved_once_and_reused(spark, sf001, tmp_path):
     assert len(attempts) == 1
     other, _ = FC.forecast_model(spark, sf001, work + "3", max_rounds=6, cache_root=root)
     assert len(list((tmp_path / "models").glob("*/data/*"))) == 2
+
+
+def test_saved_fold_curves_round_trip(spark):
+    import uuid
+
+    rows = [(float(i % 7), float(i % 5), float((i % 7) * 2 + (i % 3))) for i in range(300)]
+    df = spark.createDataFrame(rows, "a double, b double, y double").withColumn("k", F.monotonically_increasing_id())
+    data = M.with_folds(M.assemble(df, ["a", "b"]), ["k"], 3, 1).persist()
+    preset = M.for_rows(M.SHALLOW, 300)
+    curves = FC.saved_fold_curves(spark, data, preset, 3, {"run": uuid.uuid4().hex}, label="y")
+    first = curves(8)
+    assert first == curves(8)
+    direct = M.fold_curves(data, preset, 3, 8, "y")
+    assert [len(c) for c in first] == [8, 8, 8]
+    assert all(abs(a - b) < 1e-9 for f, d in zip(first, direct) for a, b in zip(f, d))
+    tuned = M.cv_curve(data, preset, 3, max_rounds=8, patience=2, curves=curves, label="y")
+    assert tuned == M.cv_curve(data, preset, 3, max_rounds=8, patience=2, label="y")
