@@ -1,5 +1,5 @@
-"""Demand cell, report and cleaning jobs against their reference SQL, on the 0.01 scale tables and
-on the small table copy with nulls, repeated rows and repeated keys."""
+"""Demand cell, report and cleaning jobs against the SQL that states their results, on the 0.01
+scale tables and on the small table copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Per-request feature jobs against their reference SQL, and the feature matrix laws."""
+"""Per-request feature jobs against the SQL that states their results, and the feature matrix laws."""
 
 from __future__ import annotations
 
