@@ -10,7 +10,7 @@ from ridecast.operators import zones as Z
 from ridecast.plans import ingest as PI
 from ridecast.plans import zones as PZ
 from ridecast.sources import tables
-from ridecast.sources.files import read_csv, write_csv
+from ridecast.sources.files import input_version, read_csv, write_csv
 
 from conftest import assert_frames_match, assert_matches_sql, duck
 
@@ -103,3 +103,13 @@ def test_validation_reasons(spark):
     valid, bad = IG.validate(df)
     assert [r.id for r in valid.collect()] == ["a"]
     assert sorted(r.reason for r in bad.collect()) == ["create_hour outside 0..23", "missing id"]
+
+
+def test_input_version_changes_when_a_file_is_rewritten(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.createDataFrame([(1,)], "a int").coalesce(1).write.parquet(path)
+    before = input_version(spark.read.parquet(path))
+    assert before == input_version(spark.read.parquet(path))
+    spark.createDataFrame([(i,) for i in range(500)], "a int").coalesce(1).write.mode("overwrite").parquet(path)
+    after = input_version(spark.read.parquet(path))
+    assert len(after) == 1 and after != before
