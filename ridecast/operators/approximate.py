@@ -15,9 +15,13 @@ from ridecast.operators.cells import keyed_rows
 from ridecast.sources.tables import DATE, END, ROUTE_KEYS, START
 
 
-def distinct_members_by_zone(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_members_by_zone(trips: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per (date, origin zone): exact order count and estimated distinct riders (HyperLogLog++
-    with relative standard deviation ``rsd``), never more than the order count."""
+    with relative standard deviation ``rsd``), never more than the order count.
+
+    The default keeps 4,096 registers per group (a standard error of about 1.6%, so an error of
+    5% is beyond three standard errors); a tighter ``rsd`` of 0.01 would hold four times the
+    partial state per group and task for little gain."""
     rows = trips.where(F.col(START).isNotNull() & F.col("member_id").isNotNull())
     return rows.groupBy(DATE, START).agg(
         F.count(F.lit(1)).alias("orders"),

@@ -13,7 +13,7 @@ from ridecast.operators import sampling as SA
 from ridecast.plans import analysis as A
 from ridecast.sources import tables
 
-from conftest import assert_matches_sql, duck
+from conftest import assert_matches_sql, data_root, duck
 
 CASES = [
     (A.request_hour_quotas, A.REQUEST_HOUR_QUOTAS_SQL),
@@ -88,9 +88,11 @@ def test_sample_trips_size_and_repeatable(spark, odd):
     assert A.sample_trips(spark, odd, n=n_rows + 10, seed=3).count() == n_rows
 
 
-def test_approx_distinct_members_bounds(spark, sf01):
-    got = A.approx_distinct_members_by_zone(spark, sf01).toPandas()
-    exact = duck(sf01).execute(
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_distinct_members_bounds(spark, scale):
+    data_dir = f"{data_root()}/{scale}"
+    got = A.approx_distinct_members_by_zone(spark, data_dir).toPandas()
+    exact = duck(data_dir).execute(
         "SELECT create_date, start_geo_id, count(*) AS orders, count(DISTINCT member_id) AS m FROM trips "
         "WHERE start_geo_id IS NOT NULL AND member_id IS NOT NULL GROUP BY ALL"
     ).df()
