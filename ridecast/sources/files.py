@@ -27,9 +27,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` and return the table read back, which cuts the lineage."""
+    """Write ``df`` to ``path`` and return the table read back, which cuts the lineage. An empty
+    table reads back empty: its columns come from ``df``, not from the files."""
     write_parquet(df, path, partition_by)
-    out = spark.read.parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
     if partition_by:
         out = out.select(*df.columns)
     return out
