@@ -5,11 +5,10 @@ with every dictionary, and the language whose dictionary makes it smallest is th
 lead over the second means that none really fits.
 """
 
-from __future__ import annotations
-
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +21,13 @@ SAMPLE_CHARS = 1000
 #: Text is compressed in parts of so many bytes, so that each is small against the dictionary.
 PART_BYTES = 2000
 #: The lead, as a share of the second smallest size, below which a prediction is rejected.
-NARROW = 0.01
+NARROW = 0.003
+#: Bytes of letters below which compression cannot tell languages apart, so no lead is too narrow.
+SHORT_BYTES = 100
 UNKNOWN = "und"
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
-LEVEL = 3
+LEVEL = 6
 
 
 def letters(text: str | None) -> str:
@@ -62,38 +63,40 @@ class Classifier:
             words.precompute_compress(LEVEL)
             self.compressors.append(zstandard.ZstdCompressor(dict_data=words, write_content_size=False))
 
-    def __call__(self, text: str | None) -> tuple[str, float]:
-        """The language and its lead: how much smaller than the second, from 0 to 1. On a tie, the
-        language with more labelled documents wins."""
+    def __call__(self, text: str | None) -> tuple[str, float, bool]:
+        """The language, its lead (how much smaller than the second, from 0 to 1) and whether it is
+        rejected. On a tie, the language with more labelled documents wins."""
         data = letters(text).encode()
         if not data or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, not data
         parts = [data[i : i + PART_BYTES] for i in range(0, len(data), PART_BYTES)]
         sizes = [sum(len(c.compress(p)) for p in parts) for c in self.compressors]
         order = sorted(range(len(sizes)), key=sizes.__getitem__)
         lead = 1 - sizes[order[0]] / sizes[order[1]] if len(order) > 1 else 1.0
-        return self.languages[order[0]], lead
+        return self.languages[order[0]], lead, lead < NARROW and len(data) >= SHORT_BYTES
 
 
 def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     """The language of every text: ``doc_id, lang_pred, score, rejected``.
 
-    ``score`` is the lead over the second language. ``rejected`` marks leads below ``NARROW`` and texts
-    that are null or have no letter, which are ``und`` with score 0. Whole texts count. Rows repeat as
-    in ``docs``, whose other columns are not read; an empty table gives no rows."""
+    ``score`` is the lead over the second language. ``rejected`` marks leads below ``NARROW``, but for
+    texts too short to tell, and texts that are null or have no letter, which are ``und`` with score 0.
+    Without samples all texts are ``und``. Whole texts count. Rows repeat as in ``docs``, whose other
+    columns are not read; an empty table gives no rows."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classify = Classifier(samples)
         for batch in batches:
             found = [classify(t.as_py()) for t in batch.column(1)]
-            langs, leads = zip(*found) if found else ((), ())
+            langs, leads, rejected = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(langs, pa.string()), pa.array(leads, pa.float64())],
-                ["doc_id", "lang_pred", "score"],
+                [batch.column(0), pa.array(langs, pa.string()), pa.array(leads, pa.float64()), pa.array(rejected, pa.bool_())],
+                ["doc_id", "lang_pred", "score", "rejected"],
             )
 
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
-    return found.withColumn("rejected", (F.col("lang_pred") == UNKNOWN) | (F.col("score") < NARROW))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        predict, "doc_id long, lang_pred string, score double, rejected boolean"
+    )
 
 
 def in_known_languages(docs: DataFrame) -> DataFrame:
@@ -103,10 +106,10 @@ def in_known_languages(docs: DataFrame) -> DataFrame:
     samples = language_samples(docs)
 
     @F.pandas_udf("boolean")
-    def known(batches: Iterator["pd.Series"]) -> Iterator["pd.Series"]:
+    def known(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         classify = Classifier(samples)
         for texts in batches:
-            yield texts.map(lambda t: bool(letters(t)) and (not samples or classify(t)[1] >= NARROW)).astype(bool)
+            yield texts.map(lambda text: not classify(text)[2]).astype(bool)
 
     return docs.where(known("text"))
 
