@@ -92,18 +92,19 @@ def repeated_passages(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES) -> Da
     )
 
 
-def without_spans(text: str | None, starts: list[int], sizes: list[int]) -> str | None:
-    """``text`` without the given spans of its UTF-8 bytes; words cut by a span's end stay whole."""
+def without_spans(text: str | None, starts: list[int] | None, sizes: list[int] | None) -> str | None:
+    """``text`` without the given spans of its UTF-8 bytes. A word that a span cuts stays whole."""
+    if not text or not starts:
+        return text
     data, kept, at = text.encode(), [], 0
     for start, size in sorted(zip(starts, sizes)):
-        inner = data[start : start + size].split(None, 1)
-        span = data[start : start + size]
-        whole_start = start == 0 or data[start - 1 : start].isspace() or span[:1].isspace()
-        whole_end = start + size == len(data) or data[start + size : start + size + 1].isspace() or span[-1:].isspace()
-        head = b"" if whole_start else inner[0] + b" " if len(inner) > 1 else span
-        tail = b"" if whole_end else span.rsplit(None, 1)[-1]
-        kept += [data[at:start], head, tail]
-        at = start + size
+        end = start + size
+        while 0 < start < end and not data[start - 1 : start].isspace():
+            start += 1
+        while start < end < len(data) and not (data[end - 1 : end].isspace() or data[end : end + 1].isspace()):
+            end -= 1
+        kept.append(data[at:start])
+        at = end
     return b"".join([*kept, data[at:]]).decode()
 
 
@@ -116,11 +117,9 @@ def without_repeats(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES) -> Data
     spans = found.groupBy(F.col("doc_id").alias("cut_id")).agg(
         F.collect_list("start").alias("cut_starts"), F.collect_list("size").alias("cut_sizes")
     )
-    cut = F.udf(without_spans, "string")
-    text = F.when(F.col("cut_id").isNull() | F.col("text").isNull(), F.col("text")).otherwise(
-        cut("text", "cut_starts", "cut_sizes")
-    )
-    out = docs.join(spans, docs.doc_id == F.col("cut_id"), "left").withColumn("text", text)
+    cut = F.udf(without_spans, "string", useArrow=True)
+    out = docs.join(spans, docs.doc_id == F.col("cut_id"), "left")
+    out = out.withColumn("text", cut("text", "cut_starts", "cut_sizes"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)
