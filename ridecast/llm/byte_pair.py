@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -21,7 +23,9 @@ from pyspark.sql import functions as F
 
 #: Contractions, words, numbers, other signs and white space, each encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces and token pairs that a task remembers.
+#: No piece reaches over a space before a non-space from its left.
+WORD_GAP = re.compile(r" (?=\S)")
+#: Words, pieces and token pairs that a Python process remembers of each.
 KNOWN = 400_000
 
 
@@ -42,6 +46,7 @@ class BytePairs:
         self.automaton.make_automaton()
         self.split = regex.compile(SPLIT)
         self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}  # without the space before them
         self.follows: dict[tuple[int, int], bool] = {}
 
     def merge(self, piece: bytes) -> list[int]:
@@ -92,25 +97,47 @@ class BytePairs:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join([self.pieces.get(p) or self.learn(p) for p in self.split.findall(text)])
-
-    def learn(self, piece: str) -> bytes:
-        if len(self.pieces) >= KNOWN:
-            self.pieces.clear()
-        ids = self.pieces[piece] = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
+        if not text:
+            return b""
+        first, *rest = WORD_GAP.split(text)
+        known = self.words.get
+        return b"".join([self.encode_word(first), *[known(w) or self.learn(w) for w in rest]])
+
+    def encode_word(self, word: str) -> bytes:
+        """Ids of text that no piece of the split pattern leaves."""
+        ids = []
+        for piece in self.split.findall(word):
+            found = self.pieces.get(piece)
+            if found is None:
+                if len(self.pieces) >= KNOWN:
+                    self.pieces.clear()
+                found = self.pieces[piece] = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
+            ids.append(found)
+        return b"".join(ids)
+
+    def learn(self, word: str) -> bytes:
+        if len(self.words) >= KNOWN:
+            self.words.clear()
+        ids = self.words[word] = self.encode_word(" " + word)
         return ids
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def byte_pairs(rank_lines: bytes) -> BytePairs:
+    """One encoder for all tasks of a Python process, so that later tasks know what earlier ones met."""
+    return BytePairs(read_ranks(rank_lines))
+
+
 def encode_documents(docs: DataFrame, rank_lines: bytes) -> DataFrame:
     """Token ids of every whole text, and the bytes they decode to: ``doc_id, ids, decoded``, with ids as
     little-endian unsigned 32-bit integers. A null text is encoded like an empty one, to no ids. Rows
     repeat as in ``docs``, whose other columns are not read; an empty table gives no rows."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(read_ranks(rank_lines))
+        pairs = byte_pairs(rank_lines)
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
