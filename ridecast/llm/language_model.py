@@ -27,13 +27,15 @@ from ridecast.sources.files import written
 #: Words with a class of their own, the end of a text among them.
 CLASSES = 1000
 #: Most frequent words whose counts every task holds; those of all others are joined.
-HELD_WORDS = 200_000
+HELD_WORDS = 100_000
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED_WORDS = 500_000
 
 WIDTH = 24
-STEPS = 300
+STEPS = 100
 NOISE = 10
+#: Pulls the vectors towards zero, that is, the model towards single counts, the more the less text there is.
+DECAY = 20
 
 #: The token after the last word of a text; no word is empty.
 END = b""
@@ -101,13 +103,12 @@ def train(pairs: np.ndarray, width: int = WIDTH, steps: int = STEPS, noise: int
         context, target, bias = weights
         odds = context @ target.T + bias - np.log(noise * share)
         slope = data - (data + against) / (1 + np.exp(-odds))  # of the contrastive log-likelihood
-        scale = slope * size
-        for w, (mean, square), up in zip(
-            weights, moments, (scale @ target, scale.T @ context, scale.sum(axis=0))
-        ):
+        decay = DECAY / total
+        rises = slope @ target - decay * context, slope.T @ context - decay * target, slope.sum(axis=0)
+        for w, (mean, square), up in zip(weights, moments, rises):
             mean += 0.1 * (up - mean)
             square += 0.01 * (up**2 - square)
-            w += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            w += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
     context, target, bias = weights
     scores = context @ target.T + bias
     scores -= scores.max(axis=1, keepdims=True)
@@ -130,7 +131,8 @@ def fit(texts: DataFrame) -> Model:
     spark = texts.sparkSession
     counts = written(spark, word_counts(texts), new_work_dir(spark, "language-model"))
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    held = {bytes(word): n for word, n in counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()}
+    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
+    held = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
     held = {END: held.pop(END, n_tokens and counts.where(F.octet_length("word") == 0).first()["n"]), **held}
     return Model(counts, held, n_tokens, n_words, train(class_pairs(texts, _classes(held))))
 
@@ -151,7 +153,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     n_tokens, n_words = model.n_tokens, model.n_words
     classed = list(model.held.values())[:CLASSES]
     base_total = np.log10(n_tokens + n_words + 1)
-    rare_total = np.log10(n_tokens - sum(classed) + n_words - len(classed) + 1)
+    rare_total = np.log10(n_tokens - sum(classed) + n_words - sum(n > 0 for n in classed) + 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts, table = shared.value
