@@ -111,7 +111,7 @@ def without_spans(text: str | None, starts: list[int] | None, sizes: list[int] |
 def without_repeats(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES) -> DataFrame:
     """``docs`` with repeated passages cut from all texts but the first that has them.
 
-    Every row and column stays; ``n_chars``, where there is one, follows the new text."""
+    Every row and column stays; ``n_chars``, where there is one, follows the new texts."""
     spark = docs.sparkSession
     found = written(spark, repeated_passages(docs, passage_bytes), new_work_dir(spark, "passages"))
     spans = found.groupBy(F.col("doc_id").alias("cut_id")).agg(
@@ -121,7 +121,8 @@ def without_repeats(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES) -> Data
     out = docs.join(spans, docs.doc_id == F.col("cut_id"), "left")
     out = out.withColumn("text", cut("text", "cut_starts", "cut_sizes"))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        out = out.withColumn("n_chars", F.when(F.col("cut_id").isNotNull(), length).otherwise(F.col("n_chars")))
     return out.select(docs.columns)
 
 
