@@ -147,7 +147,8 @@ def skewness(df: DataFrame, col: str, variable: str) -> DataFrame:
     vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     n = F.count(F.lit(1))
     g1 = F.skewness("_v")
-    adj = F.sqrt(n * (n - 1)) / (n - 2)
+    size = n.cast("double")  # a product of counts can exceed a long
+    adj = F.sqrt(size * (size - 1)) / (size - 2)
     skew = F.when(n < 3, F.lit(None).cast("double")).when(F.min("_v") == F.max("_v"), F.lit(0.0)).otherwise(g1 * adj)
     return vals.agg(F.lit(variable).alias("variable"), n.cast("long").alias("n"), skew.alias("skew"))
 

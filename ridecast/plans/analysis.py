@@ -50,19 +50,15 @@ def train_holdout_split(
 
 
 def sample_trips(spark: SparkSession, data_dir: str, n: int = 500_000, seed: int = 7) -> DataFrame:
-    return SA.sample_rows(tables.trips(spark, data_dir), n, seed)
-
-
-def _raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(tables.TRIPS_SCHEMA).parquet(tables.table_path(data_dir, "trips"))
+    return SA.sample_rows(tables.raw_trips(spark, data_dir), n, seed)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PR.column_profile(_raw_trips(spark, data_dir))
+    return PR.column_profile(tables.raw_trips(spark, data_dir))
 
 
 def missingness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PR.missingness(_raw_trips(spark, data_dir))
+    return PR.missingness(tables.raw_trips(spark, data_dir))
 
 
 CUBE_NUMERIC = ["create_hour", "demand_count", "estimate_money_mean", "estimate_distance_mean", "estimate_term_mean"]

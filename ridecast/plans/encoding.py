@@ -42,7 +42,7 @@ def prepare_encoded_trips(spark: SparkSession, data_dir: str, out_dir: str | Non
     dictionary: a small one is broadcast by Spark's own size check, a fact-sized one (order ids)
     is shuffled."""
     out = out_dir or new_work_dir(spark, "prepare_encoded_trips")
-    trips = tables.trips(spark, data_dir)
+    trips = tables.raw_trips(spark, data_dir)
     requests = tables.requests(spark, data_dir)
     locations = written(spark, dic.location_dictionary(trips, requests), f"{out}/dict_location")
     order_ids = written(spark, dic.order_id_dictionary(trips), f"{out}/dict_order_id")

@@ -7,11 +7,14 @@ row per request with its ``test_id`` and the features of one family.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridecast.operators import cells as C
 from ridecast.operators import dimensions as dim
 from ridecast.operators import features as FT
+from ridecast.session import new_work_dir
 from ridecast.sources import tables
+from ridecast.sources.files import written
 
 
 def _frames(spark: SparkSession, data_dir: str, calendar: bool = False, clusters: bool = False):
@@ -121,14 +124,19 @@ def feat_hour_cluster_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 43 features attached to every request, fitted on the demand cube of all trips."""
+    """The 43 features attached to every history cell and every request, fitted on the demand cube of
+    all trips. ``frame`` tells ``history`` from ``request``; each has nulls in the other's own columns."""
     history, target = _frames(spark, data_dir, calendar=True, clusters=True)
-    return FT.feature_matrix(history, target)
+    history = written(spark, history, new_work_dir(spark, "feature_matrix"))  # read once for all statistics
+    frames = {"history": history, "request": target}
+    cells, requests = (FT.feature_matrix(history, f).withColumn("frame", F.lit(name)) for name, f in frames.items())
+    return requests.unionByName(cells, allowMissingColumns=True)
 
 
 def select_predictors(spark: SparkSession, data_dir: str, profile: str = "online") -> DataFrame:
     """Request ids and the ordered predictors of a profile from the request feature matrix."""
-    return FT.select_predictors(feature_matrix(spark, data_dir), profile, keep=["test_id"])
+    requests = feature_matrix(spark, data_dir).where("frame = 'request'")
+    return FT.select_predictors(requests, profile, keep=["test_id"])
 
 
 # --- Reference SQL (DuckDB) -------------------------------------------------------------------

@@ -2,9 +2,9 @@
 
 Layout under the output folder::
 
-    staged/<batch>/<load>/data/<attempt>      valid rows of one load of one batch
-    staged/<batch>/<load>/commits/<attempt>   marker written after the data
-    quarantine/<batch>/<load>/<attempt>       invalid rows with their reason
+    staged/<batch>/<load>/data/<attempt>      rows of one load of one batch, in a folder of valid
+                                              ones and one of invalid ones with their reason
+    staged/<batch>/<load>/commits/<attempt>   marker written after both
     clean/<key>/data/<attempt>                the upserted table, partitioned by date
 
 A load is identified by the batch name and the files it reads, so loading the same batch twice
@@ -16,15 +16,13 @@ leaves the previous one untouched.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.operators import ingest as IG
 from ridecast.session import new_work_dir
 from ridecast.sources import tables
-from ridecast.sources.files import cache_key, committed_paths, input_version, saved_path
+from ridecast.sources.files import cache_key, committed_paths, input_version, saved_attempt, saved_path, write_parquet
 
 
 def read_batch(spark: SparkSession, path: str, batch: str) -> DataFrame:
@@ -36,12 +34,12 @@ def load_batch(spark: SparkSession, out_dir: str, batch: str, rows: DataFrame) -
     """Stage one batch; a load already committed is reused. Returns the staged data path."""
     load = cache_key(kind="batch", batch=batch, input=input_version(rows))
 
-    def build() -> DataFrame:
+    def save(path: str) -> None:
         valid, quarantined = IG.validate(rows)
-        quarantined.write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{batch}/{load}/{uuid.uuid4().hex}")
-        return valid
+        write_parquet(quarantined, f"{path}/invalid")
+        write_parquet(valid, f"{path}/valid")
 
-    return saved_path(spark, f"{out_dir}/staged/{batch}", load, build)
+    return saved_attempt(spark, f"{out_dir}/staged/{batch}", load, save)
 
 
 def committed_loads(spark: SparkSession, out_dir: str) -> list[str]:
@@ -57,9 +55,9 @@ def upsert_clean(spark: SparkSession, out_dir: str) -> DataFrame:
     key = cache_key(kind="clean", loads=paths)
 
     def build() -> DataFrame:
-        return IG.latest_per_id(spark.read.schema(tables.TRIPS_SCHEMA).parquet(*paths))
+        return IG.latest_per_id(spark.read.schema(tables.TRIPS_SCHEMA).parquet(*[f"{p}/valid" for p in paths]))
 
-    return spark.read.schema(tables.TRIPS_SCHEMA).parquet(saved_path(spark, f"{out_dir}/clean", key, build))
+    return spark.read.schema(tables.TRIPS_SCHEMA).parquet(saved_path(spark, f"{out_dir}/clean", key, build, ["create_date"]))
 
 
 def ingest_trip_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,5 +71,5 @@ def ingest_trip_batches(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All quarantined rows with their reasons."""
-    return spark.read.parquet(f"{out_dir}/quarantine/*/*/*")
+    """The quarantined rows of all committed loads, with their reasons."""
+    return spark.read.parquet(*[f"{p}/invalid" for p in committed_loads(spark, out_dir)])

@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to a new folder and return the path."""
     writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    if partition_by:  # rebalanced first, so that files per folder follow its size, not the tasks
+        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
@@ -61,6 +61,8 @@ def write_csv(
         .option("charset", encoding)
         .option("nullValue", null_token)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     return path
@@ -73,9 +75,11 @@ def read_csv(
     encoding: str = "UTF-8",
     header: bool = True,
     null_token: str = "",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read headered CSV in ``encoding`` with a declared schema; a field equal to ``null_token``
-    (by default an empty field) is null."""
+    (by default an empty field) is null. ``multi_line`` reads fields that hold line breaks, with one
+    task for each file."""
     _enable_java_charsets(spark, encoding)
     return (
         spark.read.schema(schema)
@@ -83,6 +87,7 @@ def read_csv(
         .option("encoding", encoding)
         .option("charset", encoding)
         .option("mode", "FAILFAST")
+        .option("multiLine", str(multi_line).lower())
         .option("nullValue", null_token)
         .option("emptyValue", "")
         .csv(path)
@@ -117,13 +122,15 @@ def committed_attempt(spark: SparkSession, base: str) -> str | None:
     return f"{base}/data/{sorted(m.attempt for m in marks)[0]}"
 
 
-def saved_path(spark: SparkSession, root: str, key: str, build: Callable[[], DataFrame]) -> str:
+def saved_path(
+    spark: SparkSession, root: str, key: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None
+) -> str:
     """The data path of the table saved under ``root/key``, building and saving it first when
     no complete one exists.
 
     Each attempt writes its own data folder and only then a commit marker, so an attempt that
     stopped half way is never read, and a restart simply writes a new attempt."""
-    return saved_attempt(spark, root, key, lambda path: write_parquet(build(), path))
+    return saved_attempt(spark, root, key, lambda path: write_parquet(build(), path, partition_by))
 
 
 def saved_attempt(spark: SparkSession, root: str, key: str, save: Callable[[str], object]) -> str:

@@ -106,6 +106,11 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trips")
 
 
+def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips as delivered, with NaN estimates."""
+    return spark.read.schema(TRIPS_SCHEMA).parquet(table_path(data_dir, "trips"))
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "requests")
 

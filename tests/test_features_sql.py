@@ -38,9 +38,11 @@ def test_feature_job_matches_sql(spark, request, folder, job, sql):
 
 def test_matrix_columns_and_rows(spark, odd):
     m = P.feature_matrix(spark, odd)
-    assert m.columns[-len(FT.FEATURE_COLUMNS):] == FT.FEATURE_COLUMNS
+    assert set(FT.FEATURE_COLUMNS) < set(m.columns)
     assert len(FT.FEATURE_COLUMNS) == 43
-    assert m.count() == spark.read.parquet(f"{odd}/requests.parquet").count()
+    frames = {r.frame: r["count"] for r in m.groupBy("frame").count().collect()}
+    assert frames["request"] == spark.read.parquet(f"{odd}/requests.parquet").count()
+    assert frames["history"] == P.C.demand_cube(P.tables.trips(spark, odd)).count()
 
 
 def test_predictor_profiles():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,18 +63,49 @@ def test_cv_curve_patience_rule(spark):
     rows = [(float(i % 7), float(i % 5), float((i % 7) * 2 + (i % 3))) for i in range(300)]
     df = spark.createDataFrame(rows, "a double, b double, y double").withColumn("k", F.monotonically_increasing_id())
     data = M.with_folds(M.assemble(df, ["a", "b"]), ["k"], 3, 1).persist()
-    preset = M.for_rows(M.SHALLOW, 300)
-    curve = M.cv_curve(data, preset, folds=3, max_rounds=60, patience=5, first_chunk=20, label="y")
-    best = M.best_round(curve)
-    assert len(curve) == min(60, best + 5) or len(curve) == 60
-    assert all(curve[best - 1] <= v for v in curve)
+    preset = replace(M.SHALLOW, min_instances=5)
+    curve = M.cv_curve(data, preset, folds=3, max_rounds=20, patience=5, label="y")
+    assert len(curve) == min(20, M.best_round(curve) + 5)
+
+
+def test_tuning_stops_at_the_first_plateau():
+    falling = [100.0 - i for i in range(50)]
+    plateau = [60.0] * 40
+    assert len(M.stopped([*falling, *plateau, 1.0, *plateau], 30)) == 80
+    assert M.best_round(M.stopped([*falling, *plateau, 1.0], 30)) == 50
+    assert M.stopped(falling, 30) == falling
+
+
+def test_busy_cells_can_be_classified(spark):
+    rows = [(float(i % 2), 150 + i if i % 2 else 1) for i in range(40)]
+    got = M.tree_importance(spark.createDataFrame(rows, "hour double, n long"), ["hour"], "n").first()
+    assert (got.importance, got.train_accuracy) == (1.0, 1.0)
+
+
+def test_forecast_of_later_cells_covers_each_once(spark, sf001, tmp_path):
+    cells = FC.forecast_vs_baseline(spark, sf001, str(tmp_path / "a"), max_rounds=2)
+    expected = FC.C.demand_counts(tables.trips(spark, sf001)).where("create_date >= '2017-07-25'")
+    keys = [*tables.CELL_KEYS, "demand_count"]
+    assert cells.select(keys).exceptAll(expected.select(keys)).count() == 0 and cells.count() == expected.count()
+    assert cells.where("forecast is null or baseline is null or isnan(forecast)").count() == 0
+    hours = FC.backtest_mae_by_hour(spark, sf001, str(tmp_path / "b"), max_rounds=2)
+    assert hours.agg(F.sum("cells")).first()[0] == expected.count()
+
+
+def test_model_jobs_run_on_a_small_budget(spark, sf001, sf01, tmp_path):
+    requests = tables.requests(spark, sf001).count()
+    submission = FC.forecast_demand(spark, sf001, str(tmp_path / "a"), max_rounds=2)
+    assert submission.select("test_id").distinct().count() == submission.count() == requests
+    assert FC.feature_importance(spark, sf001, str(tmp_path / "b"), max_rounds=2).count() == 43
+    assert FC.backtest_forecast(spark, sf01, str(tmp_path / "c"), max_rounds=2).first().mae >= 0
+    assert [r["round"] for r in FC.gbt_cv_rounds(spark, sf001, str(tmp_path / "d"), max_rounds=2).collect()] == [1, 2]
 
 
 def test_planted_signal_ranks_first_and_beats_constant(spark):
     rows = [(float(i % 10), float((i * 7) % 3), float(i % 10) * 3.0 + 1.0) for i in range(400)]
     df = spark.createDataFrame(rows, "signal double, noise double, y double")
     data = M.assemble(df, ["signal", "noise"])
-    model = M.for_rows(M.SHALLOW, 400).regressor(60, "y").fit(data)
+    model = replace(M.SHALLOW, min_instances=5).regressor(60, "y").fit(data)
     imp = model.featureImportances.toArray()
     assert imp[0] > imp[1]
     pred = M.predict(model, data, ["y"])
@@ -85,7 +118,7 @@ def test_planted_signal_ranks_first_and_beats_constant(spark):
 def test_split_counts_add_up(spark, tmp_path):
     rows = [(float(i % 10), float((i * 7) % 3), float(i % 10) * 3.0) for i in range(400)]
     df = spark.createDataFrame(rows, "a double, b double, y double")
-    model = M.for_rows(M.SHALLOW, 400).regressor(10, "y").fit(M.assemble(df, ["a", "b"]))
+    model = replace(M.SHALLOW, min_instances=5).regressor(10, "y").fit(M.assemble(df, ["a", "b"]))
     imp = M.split_counts(spark, model, ["a", "b"], str(tmp_path / "m")).collect()
     internal = sum(t.numNodes // 2 for t in model.trees)
     assert sum(r.splits for r in imp) == internal
@@ -121,7 +154,7 @@ def test_saved_fold_curves_round_trip(spark):
     rows = [(float(i % 7), float(i % 5), float((i % 7) * 2 + (i % 3))) for i in range(300)]
     df = spark.createDataFrame(rows, "a double, b double, y double").withColumn("k", F.monotonically_increasing_id())
     data = M.with_folds(M.assemble(df, ["a", "b"]), ["k"], 3, 1).persist()
-    preset = M.for_rows(M.SHALLOW, 300)
+    preset = replace(M.SHALLOW, min_instances=5)
     curves = FC.saved_fold_curves(spark, data, preset, 3, {"run": uuid.uuid4().hex}, label="y")
     first = curves(8)
     assert first == curves(8)

@@ -10,7 +10,7 @@ from ridecast.operators import zones as Z
 from ridecast.plans import ingest as PI
 from ridecast.plans import zones as PZ
 from ridecast.sources import tables
-from ridecast.sources.files import input_version, read_csv, write_csv
+from ridecast.sources.files import input_version, read_csv, write_csv, written
 
 from conftest import assert_frames_match, assert_matches_sql, duck
 
@@ -113,3 +113,15 @@ def test_input_version_changes_when_a_file_is_rewritten(spark, tmp_path):
     spark.createDataFrame([(i,) for i in range(500)], "a int").coalesce(1).write.mode("overwrite").parquet(path)
     after = input_version(spark.read.parquet(path))
     assert len(after) == 1 and after != before
+
+
+def test_csv_keeps_outer_spaces_and_line_breaks(spark, tmp_path):
+    rows = [(" a ", "x\ny"), ("\tb", ""), (None, " ")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    write_csv(df, str(tmp_path / "t"), null_token="-")
+    assert sorted(read_csv(spark, str(tmp_path / "t"), df.schema, null_token="-", multi_line=True).collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_an_empty_partitioned_table_reads_back_empty(spark, tmp_path):
+    df = spark.createDataFrame([], "day date, n long")
+    assert written(spark, df, str(tmp_path / "t"), ["day"]).collect() == []
