@@ -14,5 +14,6 @@ library imports them:
 * ``language_model``   - log-probabilities under a log-bilinear model
 * ``simhash``          - near-duplicate documents by SimHash
 
-``graphs`` holds the connected components that the near-duplicate operators share.
+``graphs`` holds the connected components that the near-duplicate operators share, ``batches`` how tasks
+read in small parts.
 """

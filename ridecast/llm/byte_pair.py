@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.llm.batches import parts
+
 #: Contractions, words, numbers, other signs and white space, each encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: No piece reaches over a space before a non-space from its left.
@@ -138,14 +140,12 @@ def encode_documents(docs: DataFrame, rank_lines: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(rank_lines)
-        for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.slice(i, 500)
-                ids = [pairs.encode(t.as_py() or "") for t in part.column(1)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.binary()), pa.array(map(pairs.decode, ids), pa.binary())],
-                    ["doc_id", "ids", "decoded"],
-                )
+        for batch in parts(batches):
+            ids = [pairs.encode(t.as_py() or "") for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(ids, pa.binary()), pa.array(map(pairs.decode, ids), pa.binary())],
+                ["doc_id", "ids", "decoded"],
+            )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary, decoded binary")
 

@@ -14,6 +14,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.llm.batches import parts
+
 #: Documents sampled for each language's dictionary, and characters taken from each. The sample is
 #: all that is fitted; it bounds what the driver collects and what each task holds.
 SAMPLE_DOCS = 300
@@ -86,7 +88,7 @@ def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classify = Classifier(samples)
-        for batch in batches:
+        for batch in parts(batches):
             found = [classify(t.as_py()) for t in batch.column(1)]
             langs, leads, rejected = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.llm.batches import parts
 from ridecast.session import new_work_dir
 from ridecast.sources.files import written
 
@@ -57,7 +58,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
-        for batch in batches:
+        for batch in parts(batches):
             for text in batch.column(0).cast(pa.binary()).to_pylist():
                 counts.update(tokens(text))
                 if len(counts) >= COUNTED_WORDS:
@@ -75,7 +76,7 @@ def class_pairs(texts: DataFrame, classes: dict[bytes, int]) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(size * size, np.int64)
-        for batch in batches:
+        for batch in parts(batches):
             for text in batch.column(0).cast(pa.binary()).to_pylist():
                 words = tokens(text)
                 found = np.fromiter(map(classes.get, words, repeat(size - 1)), np.int64, len(words))
@@ -162,7 +163,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         known = np.append(np.array(counts) > 0, False)
         rare = len(table) - 1
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in parts(batches):
             rows = []
             for text in batch.column(1).cast(pa.binary()).to_pylist():
                 found = tokens(text)

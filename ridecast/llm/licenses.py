@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.llm.batches import parts
+
 #: Share of a template's distinct words that a block must have.
 CONTAINMENT = 0.8
 
@@ -52,7 +54,7 @@ def word_frequencies(docs: DataFrame, words: set[str]) -> dict[str, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter()
-        for batch in batches:
+        for batch in parts(batches):
             for text in batch.column(0).cast(pa.binary()).to_pylist():
                 found.update(wanted.intersection(WORD.findall(text.lower())) if text else ())
         yield pa.RecordBatch.from_arrays(
@@ -127,7 +129,7 @@ def scan_licenses(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = Templates(templates, frequencies, containment)
-        for batch in batches:
+        for batch in parts(batches):
             rows = []
             for text in batch.column(1).cast(pa.binary()).to_pylist():
                 text = (text or b"").lower()

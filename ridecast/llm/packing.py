@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ridecast.llm.batches import parts
+
 CONTEXTS = (64, 128, 256, 512, 1024, 2048)
 #: Tokens of remainders that a task gathers before it packs them.
-POOL_TOKENS = 4_000_000
+POOL_TOKENS = 2_000_000
 #: Tokens in one step group: every group holds sequences of one context and costs the same.
 STEP_TOKENS = 64 * 2048
 #: Encoded words that a task remembers.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 300_000
 
 #: A token never spans a space that follows anything and precedes a non-space.
 WORD_GAP = re.compile(r" (?=\S)")
@@ -196,16 +198,14 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_json)
         packer = _Packer(contexts, TaskContext.get().partitionId() << 33)
-        for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.slice(i, 500)
-                for doc, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist())):
-                    packer.add(doc, ids + end)
-                if packer.pooled >= POOL_TOKENS:
-                    packer.pack()
-                if len(packer.rows) >= 2000:
-                    yield _table(packer.rows, ARROW_SCHEMA)
-                    packer.rows.clear()
+        for batch in parts(batches):
+            for doc, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+                packer.add(doc, ids + end)
+            if packer.pooled >= POOL_TOKENS:
+                packer.pack()
+            if len(packer.rows) >= 2000:
+                yield _table(packer.rows, ARROW_SCHEMA)
+                packer.rows.clear()
         packer.finish()
         for i in range(0, len(packer.rows), 2000):
             yield _table(packer.rows[i : i + 2000], ARROW_SCHEMA)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from ridecast.llm.batches import parts
 from ridecast.session import new_work_dir
 from ridecast.sources.files import written
 
@@ -43,7 +44,7 @@ def chunks(docs: DataFrame) -> DataFrame:
     """One row per chunk of every text: ``digest, doc_id, start, size``, in bytes of UTF-8."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             ids, digests, starts, counts = batch.column(0).to_numpy(zero_copy_only=False), [], [], []
             ends = []
             for text in batch.column(1).cast(pa.binary()).to_pylist():

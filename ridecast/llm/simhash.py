@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from ridecast.llm.batches import parts
 from ridecast.llm.graphs import components, forest
 from ridecast.session import new_work_dir
 from ridecast.sources.files import written
@@ -50,7 +51,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id`` and its fingerprint as a signed long, one row per row of ``docs``."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             prints = pa.array([fingerprint(t or b"", shingle_words) for t in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), prints], ["doc_id", "fingerprint"])
