@@ -7,7 +7,7 @@ loss of any executor and cuts the lineage of long plans.
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,7 +31,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a machine-local fallback would not survive on a cluster.
+    When the session names none, a local session, whose tasks all share one machine, gets a new
+    temporary folder, and any other raises: on a cluster a machine's own folder would be lost with it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -39,6 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridecast-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by the cluster")
     return root.rstrip("/")
@@ -47,12 +51,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder path for one run of job ``name`` under the shared folder."""
     return f"{checkpoint_root(spark)}/ridecast/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path of ``path`` when it is on the local file system, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
