@@ -107,6 +107,17 @@ def encode_trips(
     return out.select(*trips.columns)
 
 
+def decode_trips(
+    trips: DataFrame, locations: DataFrame, order_ids: DataFrame, members: DataFrame, drivers: DataFrame
+) -> DataFrame:
+    """The inverse of :func:`encode_trips`: every code becomes the text, or null, that it stands for."""
+    out = encode_column(trips, "id", order_ids, "id_new", "id")
+    out = encode_column(out, "driver_id", drivers, "driver_id_new", "driver_id")
+    out = encode_column(out, "member_id", members, "member_id_new", "member_id")
+    out = encode_column(out, START, locations, "location_id", "location")
+    return encode_column(out, END, locations, "location_id", "location")
+
+
 def encode_poi(poi: DataFrame, locations: DataFrame, counts: list[str]) -> DataFrame:
     """Points of interest with the zone code as ``location_id`` (null for a zone outside the
     dictionary); the raw key and the text label columns are dropped."""

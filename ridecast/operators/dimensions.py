@@ -1,8 +1,7 @@
 """Dimension lookups: the day calendar and the zone-to-cluster table.
 
-Both dimensions are small by nature (one row per calendar day, one per zone). They are broadcast
-only after their row count has been checked against a bound; a larger table is joined the normal
-way and adaptive execution chooses the strategy from its runtime size.
+Both dimensions are small by nature (one row per calendar day, one per zone). Spark broadcasts them by
+itself while their files are small, and joins them by shuffle beyond that.
 """
 
 from __future__ import annotations
@@ -13,15 +12,6 @@ from pyspark.sql import functions as F
 from ridecast.functions.calendar import date_odd, day_of_week, daypart, hour_odd, parse_date
 from ridecast.sources.tables import DATE, END, HOUR, START
 
-# Largest row count of a dimension table that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def holiday_calendar(holidays: DataFrame) -> DataFrame:
     """Typed calendar: create_date as a date, holiday unchanged and day_of_week (Monday 0)."""
@@ -32,8 +22,9 @@ def holiday_calendar(holidays: DataFrame) -> DataFrame:
 
 
 def join_holiday(df: DataFrame, calendar: DataFrame, date_col: str = DATE) -> DataFrame:
-    """Adds ``holiday`` of the row's date from a typed calendar; a missing date gives null."""
-    cal = broadcast_if_small(calendar.select(F.col(DATE).alias("_cal_date"), "holiday"))
+    """Adds ``holiday`` of the row's date from a typed calendar; a missing date gives null.
+    A date listed twice has its lowest value, so no row is repeated."""
+    cal = calendar.groupBy(F.col(DATE).alias("_cal_date")).agg(F.min("holiday").alias("holiday"))
     return df.join(cal, df[date_col] == cal["_cal_date"], "left").drop("_cal_date")
 
 
@@ -45,7 +36,7 @@ def join_clusters(
     names: tuple[str, str] = ("start_cluster", "end_cluster"),
 ) -> DataFrame:
     """Adds the cluster of the origin and of the destination zone (exact text; null if absent)."""
-    groups = broadcast_if_small(zone_groups.select("location", "cluster"))
+    groups = zone_groups.select("location", "cluster")
     s = groups.select(F.col("location").alias("_zs"), F.col("cluster").alias(names[0]))
     e = groups.select(F.col("location").alias("_ze"), F.col("cluster").alias(names[1]))
     return (

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.operators.cells import keyed_rows
-from ridecast.operators.dimensions import broadcast_if_small
 from ridecast.sources.tables import CELL_KEYS, DATE, END, HOUR, ROUTE_KEYS, START, nan_to_null
 
 
@@ -38,7 +37,7 @@ def demand_std_by_hour(cells: DataFrame) -> DataFrame:
 
 
 def _with_clusters(routes: DataFrame, zone_groups: DataFrame) -> DataFrame:
-    groups = broadcast_if_small(zone_groups.select("location", "cluster"))
+    groups = zone_groups.select("location", "cluster")
     s = groups.select(F.col("location").alias("_s"), F.col("cluster").alias("start_cluster"))
     e = groups.select(F.col("location").alias("_e"), F.col("cluster").alias("end_cluster"))
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridecast.operators import dictionaries as dic
 from ridecast.session import new_work_dir
@@ -53,3 +54,23 @@ def prepare_encoded_trips(spark: SparkSession, data_dir: str, out_dir: str | Non
     return written(
         spark, dic.encode_trips(trips, locations, order_ids, members, drivers), f"{out}/trips_encoded", ["create_date"]
     )
+
+
+def differing_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows that ``a`` and ``b`` do not hold equally often, with ``surplus``: how many more ``a`` has."""
+    both = a.withColumn("surplus", F.lit(1)).union(b.withColumn("surplus", F.lit(-1)))
+    return both.groupBy(*a.columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
+
+
+def encoded_trips_decode_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trips encoded, written and decoded again from the written tables alone. Raises an error if they
+    differ from the raw rows, so that no encoding that loses anything goes on unseen."""
+    out = out_dir or new_work_dir(spark, "encoded_trips_decode_roundtrip")
+    encoded = prepare_encoded_trips(spark, data_dir, out)
+    codes = {name: spark.read.parquet(f"{out}/dict_{name}") for name in ("location", "order_id", "member", "driver")}
+    raw = tables.raw_trips(spark, data_dir)
+    decoded = written(spark, dic.decode_trips(encoded, *codes.values()).select(raw.columns), f"{out}/trips_decoded")
+    wrong = differing_rows(decoded, raw).take(3)
+    if wrong:
+        raise ValueError(f"decoded trips differ from the raw rows, for example {wrong}")
+    return decoded
