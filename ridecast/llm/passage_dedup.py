@@ -25,6 +25,8 @@ CHUNK_BYTES = 32
 PASSAGE_BYTES = 160
 #: Bytes the rolling hash depends on.
 WINDOW = 16
+#: How far a cut moves to the edge of a word. Where none is as near, as in Chinese or Thai, it stays.
+WORD_BYTES = 64
 
 GEAR = np.random.default_rng(20).integers(0, 1 << 16, 256, np.uint16)
 
@@ -94,16 +96,20 @@ def repeated_passages(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES) -> Da
 
 
 def without_spans(text: str | None, starts: list[int] | None, sizes: list[int] | None) -> str | None:
-    """``text`` without the given spans of its UTF-8 bytes. A word that a span cuts stays whole."""
+    """``text`` without the given spans of its UTF-8 bytes, which cut no character. A word that a span cuts
+    stays whole, unless its edge is more than ``WORD_BYTES`` away."""
     if not text or not starts:
         return text
     data, kept, at = text.encode(), [], 0
+
+    def edge(i: int) -> bool:
+        return i == len(data) or data[i - 1 : i].isspace() or data[i : i + 1].isspace()
+
     for start, size in sorted(zip(starts, sizes)):
         end = start + size
-        while 0 < start < end and not data[start - 1 : start].isspace():
-            start += 1
-        while start < end < len(data) and not (data[end - 1 : end].isspace() or data[end : end + 1].isspace()):
-            end -= 1
+        after = range(start, min(start + WORD_BYTES + 1, end))
+        start = next((i for i in after if i == 0 or data[i - 1 : i].isspace()), start)
+        end = next((i for i in range(end, max(end - WORD_BYTES - 1, start), -1) if edge(i)), end)
         kept.append(data[at:start])
         at = end
     return b"".join([*kept, data[at:]]).decode()

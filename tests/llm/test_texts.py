@@ -150,6 +150,16 @@ def test_repeated_passages_are_found_wherever_they_stand(spark):
     assert after[9].n_chars == len(after[9].text)
 
 
+def test_repeated_passages_are_cut_from_texts_without_spaces(spark):
+    rng = np.random.default_rng(7)
+    own, other, passage = ("".join(map(chr, rng.integers(0x4E00, 0x9FA5, 400))) for _ in range(3))  # made-up Chinese
+    texts = [own + passage + own[::-1], other + passage + other[::-1], other[:200][::-1] + "\n" + passage]
+    after = {r.doc_id: r.text for r in passage_dedup.without_repeats(table(spark, texts)).collect()}
+    assert after[0] == texts[0]
+    assert all(passage[150:250] in texts[i] and passage[150:250] not in after[i] for i in (1, 2))
+    assert after[1].startswith(other) and after[1].endswith(other[::-1])
+
+
 def test_odd_rows_keep_their_passages(odd):
     assert passage_dedup.repeated_passages(odd).count() == 0
     assert sorted(map(str, passage_dedup.without_repeats(odd).collect())) == sorted(map(str, odd.collect()))
