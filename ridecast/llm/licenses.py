@@ -1,10 +1,11 @@
 """Licence texts inside documents, by an exact set-similarity join with licence templates.
 
-A block of text (a line) contains a template if enough of the template's distinct words occur in it. The
-words of all templates are ordered by how many documents have them, rarest first. A block that meets the
-threshold must have one of the first words of the template's order (prefix filter), at least as many
-distinct words as the threshold asks for (length filter), and enough words left from the first common word
-on (positional filter), so that only a few blocks are compared word by word, and none is missed.
+A text contains a template if enough of the template's distinct words stand close together: in a window of
+words sized by the template's length, at any place and across line breaks. The words of all templates are
+ordered by how many documents have them, rarest first. A text with such a window must have one of the first
+words of the template's order (prefix filter), at least as many distinct words as the threshold asks for
+(length filter), and enough words left from the first common word on (positional filter), so that windows are
+compared in a few texts only, and none is missed.
 """
 
 import math
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from ridecast.llm.batches import parts
 
-#: Share of a template's distinct words that a block must have.
+#: Share of a template's distinct words that a window must have.
 CONTAINMENT = 0.8
+#: Words in a window for each word of the template: room for words put in between.
+ROOM = 1.5
 
 #: Opening sentences of common licences, lower-cased words only, by label.
 TEMPLATES = {
@@ -66,7 +69,7 @@ def word_frequencies(docs: DataFrame, words: set[str]) -> dict[str, int]:
 
 
 class Templates:
-    """Finds the templates that a block of words contains."""
+    """Finds the templates that the words of a text contain."""
 
     def __init__(self, templates: dict[str, str], frequencies: dict[str, int], containment: float):
         texts = {label: set(text.encode().split()) for label, text in templates.items()}
@@ -74,17 +77,18 @@ class Templates:
         self.order = {w: i for i, w in enumerate(words)}
         self.texts = {label: sorted(map(self.order.get, text)) for label, text in texts.items()}
         self.need = {label: math.ceil(containment * len(text) - 1e-9) for label, text in texts.items()}
+        self.width = {label: math.ceil(ROOM * len(text.split())) for label, text in templates.items()}
         self.prefixes: dict[bytes, list] = {}
         for label, text in self.texts.items():
             for place, i in enumerate(text[: len(text) - self.need[label] + 1]):
                 self.prefixes.setdefault(words[i], []).append((label, place))
 
-    def inside(self, block: list[bytes]) -> dict[str, float]:
-        """The containment of every template that reaches the threshold in ``block``."""
-        hits = self.prefixes.keys() & block
+    def inside(self, words: list[bytes]) -> dict[str, float]:
+        """The highest containment, in any window, of every template that reaches the threshold."""
+        hits = self.prefixes.keys() & words
         if not hits:
             return {}
-        ranks = sorted({self.order[w] for w in block if w in self.order})
+        ranks = sorted({self.order[w] for w in words if w in self.order})
         size, found, tried = len(ranks), {}, set()
         for word in sorted(hits, key=self.order.get):
             for label, place in self.prefixes[word]:
@@ -94,10 +98,24 @@ class Templates:
                 tried.add(label)  # this is the first common word: none before it can add to the overlap
                 if min(len(text) - place, size - ranks.index(self.order[word])) >= need:
                     common = len(set(text).intersection(ranks))
-                    if common >= need:
+                    if common >= need and (common := self._most_together(label, words)) >= need:
                         found[label] = common / len(text)
         return found
 
+    def _most_together(self, label: str, words: list[bytes]) -> int:
+        """The most distinct words of a template in one window. Each window is the one before, moved on."""
+        wanted, width = set(self.texts[label]), self.width[label]
+        near = [(at, self.order[w]) for at, w in enumerate(words) if self.order.get(w) in wanted]
+        last: dict[int, int] = {}  # where each word was last seen, the longest ago first
+        most = 0
+        for at, rank in near:
+            last.pop(rank, None)
+            last[rank] = at
+            while last[oldest := next(iter(last))] <= at - width:
+                del last[oldest]
+            most = max(most, len(last))
+        return most
+
 
 def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int, str]]:
     """Where the words of a phrase stand one after another, and the phrase's label."""
@@ -120,7 +138,7 @@ def scan_licenses(
 
     One row per row of ``docs``: ``n_words``; ``n_base``, all places where a phrase stands, with the
     word numbers of the first and last, ``first_word`` and ``last_word`` (else null); ``base_labels``,
-    those of the phrases; ``labels``, those and the templates contained in a line; and ``score``, the
+    those of the phrases; ``labels``, those and the templates contained in a window; and ``score``, the
     highest containment, or 1 where a phrase stands. A null text is like an empty one. Other columns are
     not read; an empty table gives no rows."""
     words = {w for text in templates.values() for w in text.split()}
@@ -135,11 +153,7 @@ def scan_licenses(
                 text = (text or b"").lower()
                 every = WORD.findall(text)
                 places = phrase_places(every, phrases) if phrase_ends.intersection(every) else []
-                inside: dict[str, float] = {}
-                if not find.prefixes.keys().isdisjoint(every):
-                    for line in text.splitlines():
-                        for label, share in find.inside(WORD.findall(line)).items():
-                            inside[label] = max(share, inside.get(label, 0))
+                inside = find.inside(every)
                 base = {label for _, label in places}
                 starts = [start for start, _ in places]
                 rows.append(

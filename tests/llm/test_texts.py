@@ -186,7 +186,7 @@ def test_licences_equal_plain_scans(spark, odd):
     texts = [
         "Released under the MIT License.", "mit-license, MIT  LICENSE and the Apache License", "permit license",
         "Licensed under CC BY-NC 4.0.\nmore", "This work is licensed under the GNU General Public License, version 3.",
-        "mit\nlicense", "é mit license", prose(4, 50),
+        "mit\nlicense", "é mit license", prose(4, 50), "Released under\n * the terms of the MIT\n * License",
     ]
     rows = {r.doc_id: r for r in licenses.scan_licenses(table(spark, texts)).collect()}
     for i, text in enumerate(texts):
@@ -195,15 +195,34 @@ def test_licences_equal_plain_scans(spark, odd):
         got = rows[i]
         assert (got.n_words, got.n_base) == (len(words), len(places))
         assert (got.first_word, got.last_word) == (min(places, default=None), max(places, default=None))
-        lines = [set(re.findall(r"[0-9a-z\x80-\U0010ffff]+", line.lower())) for line in text.splitlines()]
         inside = {
             label for label, t in licenses.TEMPLATES.items()
-            if any(len(set(t.split()) & line) >= licenses.CONTAINMENT * len(set(t.split())) for line in lines)
+            if any(
+                len(set(t.split()).intersection(words[k : k + int(np.ceil(licenses.ROOM * len(t.split())))]))
+                >= licenses.CONTAINMENT * len(set(t.split()))
+                for k in range(len(words))
+            )
         }
         assert set(filter(None, got.labels.split(","))) == inside | set(filter(None, got.base_labels.split(",")))
     assert licenses.scan_licenses(odd).where("n_base > 0 or score > 0").count() == 0
 
 
+def test_licence_texts_are_found_in_wrapped_lines_and_not_in_scattered_words(spark):
+    mit = (
+        "# Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        "# of this software and associated documentation files (the \"Software\"), to deal\n"
+        "# in the Software without restriction, including without limitation the rights\n"
+    )
+    bsd = (
+        " * Redistribution and use in source and binary forms, with or without\n"
+        " * modification, are permitted provided that the following conditions\n * are met:\n"
+    )
+    scattered = " ".join(f"{word} {prose(i, 40)}" for i, word in enumerate(licenses.TEMPLATES["mit-notice"].split()))
+    texts = [prose(1, 90) + "\n" + mit + prose(2, 90), bsd, scattered]
+    rows = {r.doc_id: r for r in licenses.scan_licenses(table(spark, texts), phrases={}).collect()}
+    assert [rows[i].labels for i in range(3)] == ["mit-text", "bsd-text", ""]
+
+
 def test_model_probabilities_add_up_and_beat_single_counts(spark, odd):
     texts = [" ".join(["ab cd ef gh"] * 20), " ".join(["gh ij kl ab"] * 20)] * 30
     docs = table(spark, texts)
