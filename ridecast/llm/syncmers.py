@@ -2,6 +2,7 @@
 
 A run of ``k`` words is a closed syncmer if the word with the smallest hash in it is its first or last.
 Whether it is depends on these words only, so that two texts choose the same anchors wherever they agree.
+Where a text has no spaces between its words, runs of characters stand in for them.
 The fingerprint keeps the smallest of the anchors' hashes as a sketch of all.
 """
 
@@ -10,15 +11,37 @@ from pyspark.sql import functions as F
 
 #: Words in an anchor.
 K = 3
+#: Characters of the longest word. What is longer, such as a Chinese or Thai sentence, is read by characters.
+WORD_CHARS = 20
+#: Characters that stand in for a word there.
+RUN_CHARS = 3
 #: Anchors in a fingerprint, each of eight hexadecimal digits.
 SKETCH = 64
 
 
+def words_of(text: Column) -> Column:
+    """The words of a text, parted by any white space. One of more than ``WORD_CHARS`` characters gives way to
+    the overlapping runs of ``RUN_CHARS`` characters in it, so that an edit changes only those around it."""
+
+    def runs(word: Column) -> Column:
+        def cut(characters: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.size(characters) - (RUN_CHARS - 1))
+            return F.transform(starts, lambda i: F.array_join(F.slice(characters, i, RUN_CHARS), ""))
+
+        return F.when(F.char_length(word) > WORD_CHARS, _let(F.split(word, ""), cut)).otherwise(F.array(word))
+
+    def read(words: Column) -> Column:
+        long = F.exists(words, lambda w: F.char_length(w) > WORD_CHARS)
+        return F.when(long, F.flatten(F.transform(words, runs))).otherwise(words)
+
+    return _let(F.split(text, r"[\s\x{85}\p{Z}]+"), read)
+
+
 def anchors(text: Column, k: int = K) -> Column:
     """The closed syncmers of a text in their order: an array of ``position, hash``, counted in words.
 
     A text without any, such as one of fewer than ``k`` words or an empty or null one, is one anchor."""
-    words = F.transform(F.split(F.coalesce(text, F.lit("")), " "), lambda w: F.xxhash64(w))
+    words = F.transform(words_of(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(w))
 
     def choose(hashes: Column) -> Column:
         def at(i: Column) -> Column:

@@ -264,6 +264,18 @@ def test_fingerprints_follow_the_text(spark, odd):
     assert syncmers.fingerprint_documents(odd).where("size(sketch) = 0").count() == 0
 
 
+def test_fingerprints_follow_texts_without_spaces(spark):
+    rng = np.random.default_rng(8)
+    text, other = ("".join(map(chr, rng.integers(0x4E00, 0x9FA5, 600))) for _ in range(2))  # made-up Chinese
+    lines, more = prose(1, 400).replace(" ", "\n"), prose(2, 400).replace(" ", "\t")
+    texts = [text, text[:300] + other[:300], other, lines, lines[:1000] + more[:1000], more, lines.replace("\n", " \u3000")]
+    rows = {r.doc_id: r.sketch for r in syncmers.fingerprint_documents(table(spark, texts)).collect()}
+    pairs = spark.createDataFrame([(rows[a], rows[b]) for a, b in [(0, 1), (3, 4), (0, 2), (3, 5)]], "a array<long>, b array<long>")
+    found = [r[0] for r in pairs.select(syncmers.likeness(pairs.a, pairs.b)).collect()]
+    assert all(0.2 < share < 0.7 for share in found[:2]) and max(found[2:]) < 0.1
+    assert rows[3] == rows[6]
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 30)
     rng = np.random.default_rng(6)
