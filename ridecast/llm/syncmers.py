@@ -3,7 +3,9 @@
 A run of ``k`` words is a closed syncmer if the word with the smallest hash in it is its first or last.
 Whether it is depends on these words only, so that two texts choose the same anchors wherever they agree.
 Where a text has no spaces between its words, runs of characters stand in for them.
-The fingerprint keeps the smallest of the anchors' hashes as a sketch of all.
+The fingerprint keeps an eighth of the anchors, those with the smallest hashes, and where they stand. It grows
+with the text, so that a short text is also found inside a long one; of short texts it keeps more. Two
+fingerprints are compared by the anchors that they share in the same order.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +17,12 @@ K = 3
 WORD_CHARS = 20
 #: Characters that stand in for a word there.
 RUN_CHARS = 3
-#: Anchors in a fingerprint, each of eight hexadecimal digits.
+#: One of so many anchors is in a fingerprint, as 16 hexadecimal digits,
+SPARSE = 8
+#: but so many at least, if the text has them.
 SKETCH = 64
+#: Bits of a sketched anchor that hold its position; those of its hash stand above.
+PLACE = 30
 
 
 def words_of(text: Column) -> Column:
@@ -63,25 +69,74 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _hash(anchor: Column) -> Column:
+    return F.shiftright(anchor, PLACE)
+
+
 def sketch(text: Column, k: int = K) -> Column:
-    """The ``SKETCH`` smallest distinct 32-bit hashes of a text's anchors, sorted."""
-    hashes = F.transform(anchors(text, k), lambda a: a["hash"].bitwiseAND(0xFFFFFFFF))
-    return F.slice(F.array_sort(F.array_distinct(hashes)), 1, SKETCH)
+    """The anchors of a text with the smallest 32-bit hashes, sorted by them: each hash once, with the first
+    position it has."""
+
+    def pack(a: Column) -> Column:
+        return F.shiftleft(a["hash"].bitwiseAND(0xFFFFFFFF), PLACE) + a["position"]
+
+    def first(every: Column) -> Column:
+        return F.filter(every, lambda a, i: (i == 0) | (_hash(a) != _hash(F.get(every, i - 1))))
+
+    every = _let(F.sort_array(F.transform(anchors(text, k), pack)), first)
+    return F.filter(every, lambda a, i: (i < SKETCH) | (_hash(a) < (1 << 32) // SPARSE))
 
 
 def fingerprint(sketched: Column) -> Column:
     """A sketch as text."""
-    return F.array_join(F.transform(sketched, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
+    return F.lower(F.array_join(F.transform(sketched, lambda a: F.lpad(F.hex(a), 16, "0")), ""))
+
+
+def _compare(a: Column, b: Column, share) -> Column:
+    """``share(common, size of a, size of b)``, counted among the hashes up to which both sketches are whole.
+    A common anchor counts if it follows the one before it in both texts."""
+
+    def whole(of: Column) -> Column:
+        last = F.greatest(_hash(F.element_at(of, -1)), F.lit((1 << 32) // SPARSE - 1))
+        return F.when(F.size(of) < SKETCH, F.lit(1 << 32)).otherwise(last)
+
+    def matched(both: Column) -> Column:
+        def pair(x: Column, i: Column) -> Column:
+            y = F.get(both, i + 1)
+            place, other = (F.shiftright(v, 1).bitwiseAND((1 << PLACE) - 1) for v in (x, y))
+            ordered = F.when(x.bitwiseAND(1) == 0, F.shiftleft(place, PLACE) + other).otherwise(F.shiftleft(other, PLACE) + place)
+            return F.when(F.shiftright(x, PLACE + 1) == F.shiftright(y, PLACE + 1), ordered)
+
+        return F.sort_array(F.filter(F.transform(both, pair), lambda p: p.isNotNull()))
+
+    def in_order(pairs: Column) -> Column:
+        def place(p: Column) -> Column:
+            return p.bitwiseAND((1 << PLACE) - 1)
+
+        return F.size(F.filter(pairs, lambda p, i: (i == 0) | (place(p) > place(F.get(pairs, i - 1)))))
+
+    def count(limit: Column) -> Column:
+        def below(of: Column, side: int) -> Column:
+            return F.transform(F.filter(of, lambda x: _hash(x) <= limit), lambda x: F.shiftleft(x, 1) + side)
+
+        def compared(sides: Column) -> Column:
+            x, y = sides["x"], sides["y"]
+            common = _let(_let(F.sort_array(F.concat(x, y)), matched), in_order)
+            return share(common, F.size(x), F.size(y))
+
+        return _let(F.struct(below(a, 0).alias("x"), below(b, 1).alias("y")), compared)
+
+    return _let(F.least(whole(a), whole(b)), count)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The estimated share of anchors that two sketched texts have in common, from 0 to 1."""
+    """The estimated share of anchors that two sketched texts have in common and in order, from 0 to 1."""
+    return _compare(a, b, lambda common, x, y: F.coalesce(F.try_divide(2.0 * common, x + y), F.lit(0.0)))
 
-    def share(least: Column) -> Column:
-        common = F.size(F.array_intersect(least, F.array_intersect(a, b)))
-        return 2.0 * common / (common + F.size(least))
 
-    return _let(F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH), share)
+def contained(a: Column, b: Column) -> Column:
+    """The estimated share of the anchors of ``a`` that ``b`` has too, in order, however long ``b`` is."""
+    return _compare(a, b, lambda common, x, y: F.coalesce(F.try_divide(1.0 * common, x), F.lit(0.0)))
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text", name: str = "sketch") -> DataFrame:

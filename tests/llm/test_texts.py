@@ -276,6 +276,18 @@ def test_fingerprints_follow_texts_without_spaces(spark):
     assert rows[3] == rows[6]
 
 
+def test_fingerprints_find_a_short_text_in_a_long_one_and_heed_order(spark):
+    short, long = prose(1, 300), prose(2, 20_000)
+    words = prose(3, 600).split()
+    mixed = [" ".join(words[i : i + 12]) for i in range(0, 600, 12)]
+    texts = [short, f"{long[:50_000]} {short} {long[50_000:]}", long, " ".join(mixed), " ".join(mixed[::-1])]
+    rows = {r.doc_id: r.sketch for r in syncmers.fingerprint_documents(table(spark, texts)).collect()}
+    pairs = spark.createDataFrame([(rows[a], rows[b]) for a, b in [(0, 1), (0, 2), (3, 3), (3, 4)]], "a array<long>, b array<long>")
+    inside, outside, same, turned = [r[0] for r in pairs.select(syncmers.contained(pairs.a, pairs.b)).collect()]
+    assert inside > 0.8 and outside < 0.2
+    assert same == 1 and turned < 0.5
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 30)
     rng = np.random.default_rng(6)
