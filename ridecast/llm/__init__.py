@@ -13,6 +13,9 @@ library imports them:
 * ``licenses``         - licence texts inside documents
 * ``language_model``   - log-probabilities under a log-bilinear model
 * ``simhash``          - near-duplicate documents by SimHash
+* ``fertility``        - quality rules from how a vocabulary splits texts
+* ``alignment``        - which tokens of two vocabularies stand for one another
+* ``ball_tree``        - exact ranked search for terms
 
 ``graphs`` holds the connected components that the near-duplicate operators share, ``batches`` how tasks
 read in small parts.
