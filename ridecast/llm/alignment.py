@@ -14,7 +14,6 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +43,17 @@ def byte_of_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _sizes(tokens: dict[int, bytes]) -> np.ndarray:
+    sizes = np.zeros(max(tokens) + 1, np.int64)
+    sizes[list(tokens)] = list(map(len, tokens.values()))
+    return sizes
+
+
+def _written(size: int, sign: str) -> np.ndarray:
+    """Every id below ``size`` in decimal digits, with ``sign`` behind it, as eight bytes filled up with zeros."""
+    return np.array([f"{i}{sign}".encode() for i in range(size)], "S8").view(np.int64)
+
+
 class ByteLevel:
     """Ids of a byte-level vocabulary in which earlier merges have lower ids."""
 
@@ -55,12 +65,12 @@ class ByteLevel:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         ranks = {bytes(map(known.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.bytes = dict(zip(ranks.values(), ranks))
+        self.bytes = {i: t for t, i in ranks.items()}
 
-    def ids(self, text: str) -> list[int]:
+    def ids(self, text: str) -> np.ndarray:
         if len(text) > LONG_TEXT:
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        return self.encoding.encode_ordinary(text)
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
 
 
 class Pieces:
@@ -75,33 +85,32 @@ class Pieces:
         return self.processor.encode(text, num_threads=1)
 
 
-def runs(a: list[int], b: list[int]) -> Iterator[tuple[bool, int, int, int, int]]:
-    """Cuts two rising lists of end positions, with the same last one, at the ends that they share.
+def diagonals(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int]]:
+    """Where two rising lists of end positions, with the same last one, agree.
 
-    Yields ``one_to_one, from, to, from, to`` with the tokens on either side: a run in which each token has its
-    own counterpart, or one group with several tokens on one side at least."""
+    Returns the stretches in which token after token of one list ends together with token after token of the
+    other: where each stretch starts in ``a`` and in ``b``, and its length."""
+    starts, others, lengths = [], [], []
     i = j = 0
-    while i < len(a):
-        start, other, step = i, j, 1
-        while i < len(a) and a[i : i + step] == b[j : j + step]:
+    end = len(a)
+    while i < end:
+        while a[i] != b[j]:
+            if a[i] < b[j]:
+                i += 1
+            else:
+                j += 1
+        starts.append(i)
+        others.append(j)
+        i, j, step = i + 1, j + 1, 1
+        while i < end and a[i : i + step] == b[j : j + step]:
             i, j, step = i + step, j + step, 2 * step
-        while step > 1 and i < len(a):  # the first difference lies within the step
+        while step > 1:  # the first difference lies within the last step
             step //= 2
             if a[i : i + step] == b[j : j + step]:
                 i, j = i + step, j + step
-        if i >= len(a):
-            i, j = len(a), len(b)
-        if i > start:
-            yield True, start, i, other, j
-        if i < len(a):
-            start, other = i, j
-            while a[i] != b[j]:
-                if a[i] < b[j]:
-                    i += 1
-                else:
-                    j += 1
-            i, j = i + 1, j + 1
-            yield False, start, i, other, j
+        i = min(i, end)
+        lengths.append(i - starts[-1])
+    return starts, others, lengths
 
 
 class Aligner:
@@ -109,39 +118,36 @@ class Aligner:
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
         self.sides = ByteLevel(tokenizer_json), Pieces(piece_model)
-        self.sizes = []
-        for side in self.sides:
-            sizes = np.zeros(max(side.bytes) + 1, np.int64)
-            sizes[list(side.bytes)] = list(map(len, side.bytes.values()))
-            self.sizes.append(sizes)
-        self.first = {i: f"{i}|" for i in self.sides[0].bytes}
-        self.second = {i: f"{i};" for i in self.sides[1].bytes}
-
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
+        self.sizes = [_sizes(side.bytes) for side in self.sides]
+        # Ids as text, with what follows them inside a group and at its end.
+        self.inside = [_written(len(sizes), ",") for sizes in self.sizes]
+        self.last = [_written(len(sizes), sign) for sizes, sign in zip(self.sizes, "|;")]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a space and the text in both vocabularies; none where they don't give its bytes back."""
-        if not text:
-            return [], []
-        spaced = " " + text
-        a, b = self.sides[0].ids(spaced), self.sides[1].ids(text)
-        whole = spaced.encode()
-        if any(b"".join(map(side.bytes.__getitem__, ids)) != whole for side, ids in zip(self.sides, (a, b))):
-            return [], []
-        return a, b
-
-    def groups(self, a: list[int], b: list[int]) -> tuple[str, list[int], list[int]]:
+        if text:
+            whole = (" " + text).encode()
+            a, b = self.sides[0].ids(" " + text), self.sides[1].ids(text)
+            # A byte-level vocabulary can only lose bytes, not change them; the other one may write them anew.
+            if self.sizes[0][a].sum() == len(whole) and b"".join(map(self.sides[1].bytes.__getitem__, b)) == whole:
+                return a, np.array(b, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
         """The groups as text, and the ids on either side that end together."""
-        text, ends_a, ends_b = [], [], []
-        ends = [np.cumsum(sizes[ids]).tolist() if ids else [] for sizes, ids in zip(self.sizes, (a, b))]
-        for one_to_one, i, to_i, j, to_j in runs(*ends):
-            if one_to_one:
-                ends_a += a[i:to_i]
-                ends_b += b[j:to_j]
-                text += map(add, map(self.first.__getitem__, a[i:to_i]), map(self.second.__getitem__, b[j:to_j]))
-            else:
-                ends_a.append(a[to_i - 1])
-                ends_b.append(b[to_j - 1])
-                text.append(f"{','.join(map(str, a[i:to_i]))}|{','.join(map(str, b[j:to_j]))};")
-        return "".join(text)[:-1], ends_a, ends_b
+        ends = [np.cumsum(sizes[ids]).tolist() for sizes, ids in zip(self.sizes, (a, b))]
+        starts, others, lengths = map(np.array, diagonals(*ends)) if len(a) else (a, a, a)
+        along = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        at_a, at_b = np.repeat(starts, lengths) + along, np.repeat(others, lengths) + along
+        ends_a, ends_b = a[at_a], b[at_b]
+        # In the text, the tokens of a group follow those of all groups before it, first those of a, then those of b.
+        text = np.empty(len(a) + len(b), np.int64)
+        before_a, before_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
+        text[np.arange(len(a)) + np.repeat(at_b + 1 - before_b, before_a)] = self.inside[0][a]
+        text[np.arange(len(b)) + np.repeat(at_a + 1, before_b)] = self.inside[1][b]
+        text[at_a + at_b + 1 - before_b] = self.last[0][ends_a]
+        text[at_a + at_b + 1] = self.last[1][ends_b]
+        return text.tobytes().replace(b"\0", b"")[:-1], ends_a, ends_b
 
 
 @lru_cache(maxsize=1)
@@ -173,10 +179,9 @@ def align_documents(docs: DataFrame, tokenizer_json: str, piece_model: bytes, di
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 a, b = known.encode(text or "")
                 groups, ends_a, ends_b = known.groups(a, b)
-                pairs, links = np.unique(np.array(ends_a, np.int64) << 32 | np.array(ends_b, np.int64), return_counts=True)
-                if digest and a:
-                    groups = hashlib.sha256(groups.encode()).hexdigest()
-                rows.append((row, doc, len(a), len(b), len(ends_a), groups, pairs >> 32, pairs & 0xFFFFFFFF, links))
+                pairs, links = np.unique(ends_a << 32 | ends_b, return_counts=True)
+                written_out = hashlib.sha256(groups).hexdigest() if digest and groups else groups.decode()
+                rows.append((row, doc, len(a), len(b), len(ends_a), written_out, pairs >> 32, pairs & 0xFFFFFFFF, links))
                 row += 1
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), DOCUMENT)], schema=DOCUMENT)
 

@@ -164,28 +164,21 @@ def test_pairs_are_counted_alike_when_joined_by_shuffle(odd, vocabularies, monke
     assert sorted(map(str, alignment.aligned_documents(odd, *vocabularies).collect())) == usual
 
 
-def test_runs_on_random_cuts():
+def test_diagonals_hold_all_common_ends():
     rng = np.random.default_rng(3)
-    for share in (0.05, 0.5, 0.95):
+    for share in (0.05, 0.5, 0.95, 1):
         for _ in range(200):
             n = int(rng.integers(1, 80))
             common = rng.random(n) < share
             a, b = ([i for i in range(n) if common[i] or rng.random() < 0.3 or i == n - 1] for _ in range(2))
-            ends = []
-            for one_to_one, i, to_i, j, to_j in alignment.runs(a, b):
-                if one_to_one:
-                    assert a[i:to_i] == b[j:to_j]
-                    ends += a[i:to_i]
-                else:
-                    assert a[to_i - 1] == b[to_j - 1] and not set(a[i : to_i - 1]) & set(b[j : to_j - 1])
-                    ends.append(a[to_i - 1])
-            assert ends == sorted(set(a) & set(b))
+            found = [(a[i + k], b[j + k]) for i, j, length in zip(*alignment.diagonals(a, b)) for k in range(length)]
+            assert found == [(end, end) for end in sorted(set(a) & set(b))]
 
 
 def test_long_white_space_is_encoded(vocabularies):
     known = alignment.ByteLevel(vocabularies[0])
     text = " " * (alignment.LONG_TEXT * 10) + "x"
-    assert b"".join(known.bytes[i] for i in known.ids(text)) == text.encode()
+    assert b"".join(map(known.bytes.get, known.ids(text).tolist())) == text.encode()
 
 
 # --- Ranked search ------------------------------------------------------------------------------
