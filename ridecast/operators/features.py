@@ -3,7 +3,8 @@
 A *family* is declared as data: the key columns and the named aggregates. Fitting a family is
 one ``groupBy(keys).agg(...)`` over history cells with null keys left out; applying it is a left
 join on the keys, so every target row is kept and an unseen key gets nulls. Families that share
-a key set are fused into one aggregate, so the full matrix needs nine statistic tables.
+a key set are fused into one aggregate. The full matrix gathers the aggregates in four tables, one
+of them by route, so that a target is shuffled once.
 
 Exact medians use Spark's ``median``, whose buffer counts distinct values and merges partial
 buffers, so a key holding a large share of all cells costs memory by distinct counts only.
@@ -207,55 +208,65 @@ FEATURE_COLUMNS = [
 ]
 
 
-def fitted_tables(history: DataFrame, include_holiday_hour: bool = False) -> list[tuple[tuple[str, ...], DataFrame]]:
-    """The fused statistic tables of the full matrix, each with its join keys.
+def _by(history: DataFrame, keys: tuple[str, ...], extra: str, name: str, *families: Family) -> DataFrame:
+    """One row per ``keys`` with a map ``name`` from each value of ``extra`` to the statistics of that key."""
+    values = F.struct(*[c for f in families for c in f.columns])
+    stats = fit(history, *families).select(*keys, F.struct(F.col(extra), values).alias("_entry"))
+    return stats.groupBy(*keys).agg(F.map_from_entries(F.collect_list("_entry")).alias(name))
 
-    Nine key sets: (s,e), (sc,ec), (h,s,e), (dow,s,e), (holiday,s,e), (hour_cls,s,e),
-    (h,sc,ec), (h,sc) and (h,ec)."""
+
+#: Statistics of a route at one hour, weekday, kind of day or part of the day, by the map that holds them.
+ROUTE_MAPS = {
+    "_by_hour": (HOUR, (FARE_BY_HOUR, HOUR_ROUTE)),
+    "_by_weekday": (DOW, (FARE_BY_WEEKDAY, WEEKDAY_ROUTE)),
+    "_by_holiday": (HOL, (HOLIDAY_ROUTE,)),
+    "_by_daypart": (HC, (DAYPART_ROUTE,)),
+}
+
+
+def statistics(history: DataFrame) -> dict[str, tuple[tuple[str, ...], DataFrame]]:
+    """Everything that the full matrix looks up, in four tables, each with its join keys.
+
+    What depends on a route and the time is kept in the route's own row, in maps of at most 24 entries, so
+    that a target is shuffled once for all of it. The three others have a row per cluster or pair of
+    clusters."""
     route = fit(history, ROUTE_DISTANCE_TERM, ROUTE_STATS).join(route_shares(history), [START, END], "left")
-    cluster = fit(history, CLUSTER_STATS).join(cluster_shares(history), [SC, EC], "left")
-    hour_route = fit(
-        history, FARE_BY_HOUR, HOUR_ROUTE, Family("a", HOUR_ROUTE.keys, (("_a", lambda: F.avg(Y)),))
-    )
-    out = [
-        ((START, END), route),
-        ((SC, EC), cluster),
-        (HOUR_ROUTE.keys, hour_route),
-        (WEEKDAY_ROUTE.keys, fit(history, FARE_BY_WEEKDAY, WEEKDAY_ROUTE)),
-        (HOLIDAY_ROUTE.keys, fit(history, HOLIDAY_ROUTE)),
-        (DAYPART_ROUTE.keys, fit(history, DAYPART_ROUTE)),
-        (HOUR_CLUSTER.keys, fit(history, HOUR_CLUSTER)),
-        (HOUR_CLUSTER_START.keys, fit(history, HOUR_CLUSTER_START)),
-        (HOUR_CLUSTER_END.keys, fit(history, HOUR_CLUSTER_END)),
-    ]
-    if include_holiday_hour:
-        out.append((HOLIDAY_HOUR_ROUTE.keys, fit(history, HOLIDAY_HOUR_ROUTE)))
-    return out
+    for name, (extra, families) in ROUTE_MAPS.items():
+        route = route.join(_by(history, (START, END), extra, name, *families), [START, END], "left")
+    clusters = fit(history, CLUSTER_STATS).join(cluster_shares(history), [SC, EC], "left")
+    clusters = clusters.join(_by(history, (SC, EC), HOUR, "_clusters_by_hour", HOUR_CLUSTER), [SC, EC], "left")
+    return {
+        "routes": ((START, END), route),
+        "clusters": ((SC, EC), clusters),
+        "start_clusters": ((SC,), _by(history, (SC,), HOUR, "_start_by_hour", HOUR_CLUSTER_START)),
+        "end_clusters": ((EC,), _by(history, (EC,), HOUR, "_end_by_hour", HOUR_CLUSTER_END)),
+    }
+
+
+def with_statistics(target: DataFrame, tables: dict[str, tuple[tuple[str, ...], DataFrame]]) -> DataFrame:
+    """The target with its 43 calendar, cluster and historical demand features, looked up in the tables
+    of :func:`statistics`."""
+    out = target
+    for keys, table in tables.values():
+        out = attach(out, table, keys)
+    maps = {**ROUTE_MAPS, "_clusters_by_hour": (HOUR, (HOUR_CLUSTER,))}
+    out = out.withColumns({name: F.try_element_at(name, F.col(extra)) for name, (extra, _) in maps.items()})
+    found = {c: F.col(f"{name}.{c}") for name, (_, families) in maps.items() for f in families for c in f.columns}
+    for side in ("start", "end"):
+        mean = F.try_element_at(f"_{side}_by_hour", F.col(HOUR))[f"_{side}_mean"]
+        found[f"demand_count_{side}_h_rate"] = smoothed_ratio(found["demand_count_h_avg"], mean, RATE_EPS)
+    base = [c for c in target.columns if c not in FEATURE_COLUMNS]
+    return out.select(*base, *[found[c].alias(c) if c in found else c for c in FEATURE_COLUMNS])
 
 
-def feature_matrix(
-    history: DataFrame,
-    target: DataFrame,
-    include_holiday_hour: bool = False,
-) -> DataFrame:
+def feature_matrix(history: DataFrame, target: DataFrame) -> DataFrame:
     """The target with the 43 calendar, cluster and historical demand features attached.
 
     ``history`` and ``target`` must already carry the attribute columns of
     :func:`with_attributes`. Statistics come from ``history`` only. The hour rates are the
     cluster-based ones (route mean over the mean at the hour of the origin and destination
-    clusters). With ``include_holiday_hour`` the holiday-hour statistics are added at the end."""
-    out = target
-    for keys, table in fitted_tables(history, include_holiday_hour):
-        out = attach(out, table, keys)
-    out = out.withColumns(
-        {
-            "demand_count_start_h_rate": smoothed_ratio(F.col("_a"), F.col("_start_mean"), RATE_EPS),
-            "demand_count_end_h_rate": smoothed_ratio(F.col("_a"), F.col("_end_mean"), RATE_EPS),
-        }
-    )
-    base = [c for c in target.columns if c not in FEATURE_COLUMNS]
-    extra = HOLIDAY_HOUR_ROUTE.columns if include_holiday_hour else []
-    return out.select(*base, *FEATURE_COLUMNS, *extra)
+    clusters)."""
+    return with_statistics(target, statistics(history))
 
 
 # Columns never used as predictors: the date, the label, the request id and the cell's own means.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridecast.operators import cells as C
 from ridecast.operators import dimensions as dim
 from ridecast.operators import features as FT
-from ridecast.plans.forecast import TRAIN_START
+from ridecast.plans.saved_forecast import TRAIN_START
 from ridecast.plans.zones import cluster_zones
 from ridecast.session import new_work_dir
 from ridecast.sources import tables

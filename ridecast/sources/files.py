@@ -100,15 +100,17 @@ def cache_key(**parts) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:32]
 
 
-def input_version(df: DataFrame) -> list[list]:
-    """Path, size and modification time of every file a DataFrame reads: the version of its
-    input. A file rewritten in place changes the version, so nothing saved from the old content
-    is reused. Only the file listing is read, never the file contents."""
-    files = sorted(df.inputFiles())
+def input_version(df: DataFrame) -> str:
+    """A digest of the path, size and modification time of every file a DataFrame reads: the version
+    of its input. A file rewritten in place changes the version, so nothing saved from the old content
+    is reused. Only the file listing is read, never the file contents, and one row comes back."""
+    files = df.inputFiles()
     if not files:
-        return []
-    listing = df.sparkSession.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
-    return sorted([r.path, r.length, str(r.modificationTime)] for r in listing.collect())
+        return "no files"
+    listing = df.sparkSession.read.format("binaryFile").load(files)
+    each = F.xxhash64("path", "length", "modificationTime")
+    found = listing.agg(F.count("*"), F.sum("length"), F.bit_xor(each), F.sum(each % (1 << 30))).first()
+    return "-".join(map(str, found))
 
 
 def committed_attempt(spark: SparkSession, base: str) -> str | None:

@@ -82,23 +82,35 @@ def test_busy_cells_can_be_classified(spark):
     assert (got.importance, got.train_accuracy) == (1.0, 1.0)
 
 
+def test_curve_in_growing_steps_equals_one_long_fit(spark):
+    rows = [(float(i % 7), float(i % 5), float((i % 7) * 2 + (i % 3))) for i in range(300)]
+    df = spark.createDataFrame(rows, "a double, b double, y double").withColumn("k", F.monotonically_increasing_id())
+    data = M.with_folds(M.assemble(df, ["a", "b"]), ["k"], 2, 1).persist()
+    preset = replace(M.SHALLOW, min_instances=5)
+    at_once, in_steps = (M.cv_curve(data, preset, 2, 12, 30, "y", first) for first in (12, 3))
+    assert len(at_once) == 12 and in_steps == pytest.approx(at_once, abs=1e-12)
+
+
 def test_forecast_of_later_cells_covers_each_once(spark, sf001, tmp_path):
-    cells = FC.forecast_vs_baseline(spark, sf001, str(tmp_path / "a"), max_rounds=2)
+    short = replace(FC.BACKTEST, profile="online", max_rounds=2)
+    cells = FC.forecast_vs_baseline(spark, sf001, str(tmp_path / "a"), short)
     expected = FC.C.demand_counts(tables.trips(spark, sf001)).where("create_date >= '2017-07-25'")
     keys = [*tables.CELL_KEYS, "demand_count"]
     assert cells.select(keys).exceptAll(expected.select(keys)).count() == 0 and cells.count() == expected.count()
     assert cells.where("forecast is null or baseline is null or isnan(forecast)").count() == 0
-    hours = FC.backtest_mae_by_hour(spark, sf001, str(tmp_path / "b"), max_rounds=2)
+    hours = FC.backtest_mae_by_hour(spark, sf001, str(tmp_path / "b"), short)
     assert hours.agg(F.sum("cells")).first()[0] == expected.count()
 
 
 def test_model_jobs_run_on_a_small_budget(spark, sf001, sf01, tmp_path):
     requests = tables.requests(spark, sf001).count()
-    submission = FC.forecast_demand(spark, sf001, str(tmp_path / "a"), max_rounds=2)
+    short = replace(FC.ONLINE, max_rounds=2)
+    submission = FC.forecast_demand(spark, sf001, str(tmp_path / "a"), short)
     assert submission.select("test_id").distinct().count() == submission.count() == requests
-    assert FC.feature_importance(spark, sf001, str(tmp_path / "b"), max_rounds=2).count() == 43
-    assert FC.backtest_forecast(spark, sf01, str(tmp_path / "c"), max_rounds=2).first().mae >= 0
-    assert [r["round"] for r in FC.gbt_cv_rounds(spark, sf001, str(tmp_path / "d"), max_rounds=2).collect()] == [1, 2]
+    assert FC.feature_importance(spark, sf001, str(tmp_path / "b"), short).count() == 43
+    assert FC.backtest_forecast(spark, sf01, str(tmp_path / "c"), replace(FC.BACKTEST, max_rounds=2)).first().mae >= 0
+    curve = FC.gbt_cv_rounds(spark, sf001, short).collect()
+    assert [r["round"] for r in curve] == [1, 2] and sum(r.best for r in curve) == 1
 
 
 def test_planted_signal_ranks_first_and_beats_constant(spark):
@@ -135,31 +147,34 @@ def test_baseline_mae_matches_sql(spark, request, folder):
     assert_matches_sql(FC.baseline_mae_by_hour(spark, data_dir), FC.BASELINE_MAE_BY_HOUR_SQL, data_dir)
 
 
-def test_forecast_model_is_saved_once_and_reused(spark, sf001, tmp_path):
-    root = str(tmp_path / "models")
-    work = str(tmp_path / "work")
-    first, names = FC.forecast_model(spark, sf001, work, max_rounds=5, cache_root=root)
-    again, names_again = FC.forecast_model(spark, sf001, work + "2", max_rounds=5, cache_root=root)
-    assert names == names_again and len(names) == 43
-    assert first.toDebugString == again.toDebugString
-    attempts = list((tmp_path / "models").glob("*/data/*"))
-    assert len(attempts) == 1
-    other, _ = FC.forecast_model(spark, sf001, work + "3", max_rounds=6, cache_root=root)
-    assert len(list((tmp_path / "models").glob("*/data/*"))) == 2
+def test_forecast_does_not_depend_on_what_ran_before(spark, odd, tmp_path):
+    """A model that splits on zones, with requests for zones that no trip has."""
+    zones = replace(M.SHALLOW, max_depth=5, min_instances=1, rounds=6, feature_subset="all")
+    training = replace(FC.ONLINE, tune=False, preset=zones)
 
+    def forecast(folder: str, first: bool):
+        models = str(tmp_path / folder)
+        if not first:
+            splits = FC.feature_importance(spark, odd, training=training, models_dir=models)
+            assert splits.where("feature like '%geo_id' and splits > 0").count()
+        rows = FC.forecast_demand(spark, odd, training=training, models_dir=models).collect()
+        assert len(list((tmp_path / folder).glob("*/data/*"))) == 1
+        return sorted(map(tuple, rows))
 
-def test_saved_fold_curves_round_trip(spark):
-    import uuid
+    assert forecast("a", first=True) == forecast("b", first=False)
 
-    rows = [(float(i % 7), float(i % 5), float((i % 7) * 2 + (i % 3))) for i in range(300)]
-    df = spark.createDataFrame(rows, "a double, b double, y double").withColumn("k", F.monotonically_increasing_id())
-    data = M.with_folds(M.assemble(df, ["a", "b"]), ["k"], 3, 1).persist()
-    preset = replace(M.SHALLOW, min_instances=5)
-    curves = FC.saved_fold_curves(spark, data, preset, 3, {"run": uuid.uuid4().hex}, label="y")
-    first = curves(8)
-    assert first == curves(8)
-    direct = M.fold_curves(data, preset, 3, 8, "y")
-    assert [len(c) for c in first] == [8, 8, 8]
-    assert all(abs(a - b) < 1e-9 for f, d in zip(first, direct) for a, b in zip(f, d))
-    tuned = M.cv_curve(data, preset, 3, max_rounds=8, patience=2, curves=curves, label="y")
-    assert tuned == M.cv_curve(data, preset, 3, max_rounds=8, patience=2, label="y")
+
+def test_another_setting_trains_another_model(spark, sf001, tmp_path):
+    untuned = replace(FC.ONLINE, tune=False, preset=replace(M.SHALLOW, rounds=2))
+    first, again = (FC.forecast_model(spark, sf001, untuned, str(tmp_path)) for _ in range(2))
+    other = FC.forecast_model(spark, sf001, replace(untuned, end="2017-08-01"), str(tmp_path))
+    assert first.path == again.path != other.path and len(first.predictors) == 43
+
+
+def test_unknown_zones_and_routes_are_forecast(spark, sf001, tmp_path):
+    untuned = replace(FC.ONLINE, tune=False, preset=replace(M.SHALLOW, rounds=2))
+    saved = FC.forecast_model(spark, sf001, untuned, str(tmp_path))
+    cells = tables.requests(spark, sf001).limit(1).withColumns({"start_geo_id": F.lit("nowhere"), "create_hour": F.lit(3)})
+    row = saved.features(cells).first()
+    assert row.start_geo_id is None and row.end_geo_id is not None and row.sloc_eloc_mean is None
+    assert saved.predict(cells, ["test_id"]).first().prediction > 0

@@ -112,7 +112,9 @@ def test_input_version_changes_when_a_file_is_rewritten(spark, tmp_path):
     assert before == input_version(spark.read.parquet(path))
     spark.createDataFrame([(i,) for i in range(500)], "a int").coalesce(1).write.mode("overwrite").parquet(path)
     after = input_version(spark.read.parquet(path))
-    assert len(after) == 1 and after != before
+    assert after != before
+    spark.createDataFrame([(1,)], "a int").coalesce(1).write.mode("append").parquet(path)
+    assert input_version(spark.read.parquet(path)) not in (before, after)
 
 
 def test_csv_keeps_outer_spaces_and_line_breaks(spark, tmp_path):
