@@ -2,7 +2,7 @@
 
 Each is a single aggregation with partial (map-side) aggregation, whose state per group is a
 fixed-size sketch: a HyperLogLog++ register set for distinct counts and a quantile summary for
-percentiles. A group holding a large share of all rows therefore costs no more memory than a
+percentiles, a frequent-items sketch for routes. A group holding a large share of all rows therefore costs no more memory than a
 small one.
 """
 
@@ -41,13 +41,18 @@ def route_demand_quantiles(cells: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-def heavy_routes(trips: DataFrame, share: float = 0.01) -> DataFrame:
-    """Routes carrying at least ``share`` of all orders, with their order counts.
-
-    Route counts are combined map-side, so the shuffle carries one partial count per route and
-    task. The total is one number brought back from an aggregate of the reduced route table and
-    used as a literal threshold. The counts are exact, which is within any approximation bound
-    asked of them."""
-    routes = keyed_rows(trips).groupBy(START, END).agg(F.count(F.lit(1)).alias("orders"))
-    total = routes.agg(F.sum("orders")).first()[0] or 0
-    return routes.where(F.col("orders") >= F.lit(share * total))
+def heavy_routes(trips: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Routes carrying about ``share`` of all orders or more, with estimates of their order counts.
+
+    One scan: every task keeps a sketch of at most ``tracked`` frequent routes, and the sketches are merged. An
+    estimate is never too low, and too high by less than 4 / ``tracked`` of all orders, so every route above
+    ``share`` is found. Both zones travel as one text, led by the length of the first."""
+    route = F.concat(F.char_length(START).cast("string"), F.lit(" "), START, END)
+    most = int(1 / share) + 1
+    rows = keyed_rows(trips).select(route.alias("_route"))
+    found = rows.agg(F.count("*").alias("_n"), F.expr(f"approx_top_k(_route, {most}, {tracked})").alias("_top"))
+    routes = found.select("_n", F.inline("_top")).where(F.col("count") >= share * F.col("_n"))
+    size, zones = F.substring_index("item", " ", 1).cast("int"), F.expr("substr(item, instr(item, ' ') + 1)")
+    return routes.select(
+        F.substr(zones, F.lit(1), size).alias(START), F.substr(zones, size + 1).alias(END), F.col("count").alias("orders")
+    )

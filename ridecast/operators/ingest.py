@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.sources.tables import ESTIMATES, nan_to_null
-
 # Validation rules in the order they are checked: (reason, condition that makes a row invalid).
 REQUIRED = ["id", "create_date", "create_hour", "start_geo_id", "end_geo_id"]
 
@@ -29,15 +27,6 @@ def invalid_reason(df: DataFrame) -> Column:
     return reason
 
 
-def validate(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid rows with NaN estimates as null, quarantined rows with a reason column)``."""
-    tagged = batch.withColumn("_reason", invalid_reason(batch))
-    valid = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    valid = valid.withColumns({c: nan_to_null(c) for c in ESTIMATES if c in valid.columns})
-    quarantine = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return valid, quarantine
-
-
 def latest_per_id(rows: DataFrame, id_col: str = "id", batch_col: str = "batch") -> DataFrame:
     """One row per id: the row of the latest batch; among equal batches the row with the
     largest content hash, so the pick is the same on every run."""

@@ -1,9 +1,7 @@
 """Data profiling: the numbers behind distinct-count tables, missingness maps, correlation
 heat maps, histograms, skewness, densities and category means.
 
-Every profile is one or two aggregations over the data. Where a profile needs a data-dependent
-constant (the range of a histogram), that constant is one aggregated row brought back as a
-literal, never the data itself.
+Every profile is one or two aggregations over the data, for all of its columns together.
 """
 
 from __future__ import annotations
@@ -102,55 +100,50 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return stats.select(F.inline(F.array(*rows)))
 
 
-def histogram(df: DataFrame, col: str, bins: int, variable: str | None = None) -> DataFrame:
-    """Equal-width histogram of the present values of ``col``: bin b covers
+def present_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``variable, v``: the values of several columns below one another, without null and NaN."""
+    values = F.inline(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("v")) for c in cols]))
+    return df.select(values).where(F.col("v").isNotNull() & ~F.isnan("v"))
+
+
+def histograms(df: DataFrame, cols: list[str], bins: int) -> DataFrame:
+    """Equal-width histograms of the present values of ``cols``: bin b covers
     [lo + (b-1)w, lo + bw), the last bin also holds the maximum; all values fall in bin 1 when
-    lo = hi. Every bin 1..bins is returned, empty ones with count 0."""
-    spark = df.sparkSession
-    v = F.col(col).cast("double")
-    vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    lo, hi = vals.agg(F.min("_v"), F.max("_v")).first()
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    if lo is None:
-        counts = vals.limit(0).select(F.lit(0).alias("bin"), F.lit(0).alias("_c"))
-        lo = hi = 0.0
-    else:
-        w = (hi - lo) / bins
-        if w > 0:
-            raw = F.floor((F.col("_v") - F.lit(lo)) / F.lit(w)).cast("int") + 1
-            b = F.least(F.greatest(raw, F.lit(1)), F.lit(bins))
-            lower_of = F.lit(lo) + (b - 1) * F.lit(w)
-            upper_of = F.lit(lo) + b * F.lit(w)
-            b = (
-                F.when((F.col("_v") < lower_of) & (b > 1), b - 1)
-                .when((F.col("_v") >= upper_of) & (b < bins), b + 1)
-                .otherwise(b)
-            )
-        else:
-            b = F.lit(1)
-        counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("_c"))
-    w = (hi - lo) / bins
-    out = grid.join(counts, "bin", "left").select(
-        *([F.lit(variable).alias("variable")] if variable else []),
-        "bin",
-        (F.lit(lo) + (F.col("bin") - 1) * F.lit(w)).alias("lower"),
-        (F.lit(lo) + F.col("bin") * F.lit(w)).alias("upper"),
-        F.coalesce(F.col("_c"), F.lit(0)).cast("long").alias("count"),
+    lo = hi. Every bin 1..bins is returned, empty ones with count 0.
+
+    All columns share two scans: one finds their ranges, one counts."""
+    values = present_values(df, cols)
+    found = values.groupBy("variable").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "variable string")
+    ranges = names.join(found, "variable", "left").na.fill(0.0, ["lo", "hi"]).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
+    lo, w, v = F.col("lo"), F.col("w"), F.col("v")
+    b = F.least(F.greatest(F.floor(F.try_divide(v - lo, w)).cast("int") + 1, F.lit(1)), F.lit(bins))
+    b = (  # a rounded quotient may miss the bin whose bounds hold the value by one
+        F.when((v < lo + (b - 1) * w) & (b > 1), b - 1).when((v >= lo + b * w) & (b < bins), b + 1).otherwise(b)
     )
-    return out
+    binned = values.join(F.broadcast(ranges), "variable").select("variable", F.when(w > 0, b).otherwise(1).alias("bin"))
+    counts = binned.groupBy("variable", "bin").agg(F.count("*").alias("count"))
+    grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    return grid.join(counts, ["variable", "bin"], "left").select(
+        "variable", "bin", (lo + (F.col("bin") - 1) * w).alias("lower"), (lo + F.col("bin") * w).alias("upper"),
+        F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+    )
 
 
-def skewness(df: DataFrame, col: str, variable: str) -> DataFrame:
-    """n and bias-corrected sample skewness of the present values of ``col``: null for n < 3,
-    0 for a constant column."""
-    v = F.col(col).cast("double")
-    vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    n = F.count(F.lit(1))
-    g1 = F.skewness("_v")
+def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
+    return histograms(df, [col], bins).drop("variable")
+
+
+def skewness(df: DataFrame, *cols: str) -> DataFrame:
+    """Per column: n and bias-corrected sample skewness of the present values, null for n < 3,
+    0 for a constant column. One scan."""
+    n = F.count("v")
     size = n.cast("double")  # a product of counts can exceed a long
     adj = F.sqrt(size * (size - 1)) / (size - 2)
-    skew = F.when(n < 3, F.lit(None).cast("double")).when(F.min("_v") == F.max("_v"), F.lit(0.0)).otherwise(g1 * adj)
-    return vals.agg(F.lit(variable).alias("variable"), n.cast("long").alias("n"), skew.alias("skew"))
+    skew = F.when(n < 3, F.lit(None).cast("double")).when(F.min("v") == F.max("v"), F.lit(0.0)).otherwise(F.skewness("v") * adj)
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "variable string")
+    found = names.join(present_values(df, list(cols)), "variable", "left").groupBy("variable")
+    return found.agg(n.cast("long").alias("n"), skew.alias("skew"))
 
 
 def with_weekend_parity(cells: DataFrame) -> DataFrame:

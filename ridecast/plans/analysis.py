@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.operators import approximate as AP
+from ridecast.operators import bootstrap as BS
 from ridecast.operators import cells as C
+from ridecast.operators import dimensions as dim
 from ridecast.operators import profiling as PR
 from ridecast.operators import sampling as SA
 from ridecast.session import checkpoint_root
@@ -73,20 +75,12 @@ def demand_histogram(spark: SparkSession, data_dir: str, bins: int = 200) -> Dat
 
 
 def estimate_histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    trips = tables.trips(spark, data_dir)
-    out = None
-    for c in tables.ESTIMATES:
-        h = PR.histogram(trips, c, bins, variable=c)
-        out = h if out is None else out.unionByName(h)
-    return out
+    return PR.histograms(tables.trips(spark, data_dir), tables.ESTIMATES, bins)
 
 
 def column_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = tables.trips(spark, data_dir)
-    out = PR.skewness(_cells(spark, data_dir), "demand_count", "demand_count")
-    for c in tables.ESTIMATES:
-        out = out.unionByName(PR.skewness(trips, c, c))
-    return out
+    estimates = PR.skewness(tables.trips(spark, data_dir), *tables.ESTIMATES)
+    return PR.skewness(_cells(spark, data_dir), "demand_count").unionByName(estimates)
 
 
 def demand_density_by_group(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
@@ -99,6 +93,14 @@ def demand_means_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.category_means(cells, "demand_count", ["create_hour", "weekend"])
 
 
+def bootstrap_demand_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cell demand per hour, weekday, holiday flag, daypart and zone cluster, with bootstrap intervals."""
+    calendar = dim.holiday_calendar(tables.holidays(spark, data_dir)).groupBy(tables.DATE).agg(F.max("holiday").alias("holiday"))
+    cells = dim.calendar_attributes(dim.join_clusters(_cells(spark, data_dir), tables.zone_groups(spark, data_dir)), calendar)
+    attributes = [tables.HOUR, "day_of_week", "holiday", "hour_cls", "start_cluster", "end_cluster"]
+    return BS.bootstrap_means(cells, attributes, "demand_count")
+
+
 def approx_distinct_members_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return AP.distinct_members_by_zone(tables.trips(spark, data_dir))
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import string
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.functions.text import tidy
 from ridecast.operators import cells as C
 from ridecast.operators import dimensions as dim
 from ridecast.operators import features as FT
@@ -21,11 +20,6 @@ from ridecast.sources.tables import DATE, END, START
 LOOKUPS = {START: ("poi", "zone_groups"), END: ("poi", "zone_groups"), DATE: ("holidays",)}
 
 
-def _tidy(value: Column) -> Column:
-    """Text without spaces at its ends, A-Z in lower case."""
-    return F.translate(F.trim(value), string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _referred(source: DataFrame, name: str) -> DataFrame:
     """``source, source_column, value, n``: the distinct values of the columns that refer to lookups."""
     columns = [F.struct(F.lit(c).alias("source_column"), F.col(c).cast("string").alias("value")) for c in LOOKUPS]
@@ -49,11 +43,11 @@ def lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     entries = [df.toDF("value").distinct().select(F.lit(name).alias("lookup"), "value") for name, df in values.items()]
     known = entries[0].union(entries[1]).union(entries[2])
-    similar = known.select("lookup", _tidy(F.col("value")).alias("tidy")).distinct().withColumn("similar", F.lit(True))
+    similar = known.select("lookup", tidy(F.col("value")).alias("tidy")).distinct().withColumn("similar", F.lit(True))
     referred = _referred(sources["trips"], "trips").union(_referred(sources["requests"], "requests"))
     found = (
         referred.join(references, ["source", "source_column"])
-        .withColumn("tidy", _tidy(F.col("value")))
+        .withColumn("tidy", tidy(F.col("value")))
         .join(known.withColumn("known", F.lit(True)), ["lookup", "value"], "left")
         .join(similar, ["lookup", "tidy"], "left")
     )

@@ -2,16 +2,15 @@
 
 Layout under the output folder::
 
-    staged/<batch>/<load>/data/<attempt>      rows of one load of one batch, in a folder of valid
-                                              ones and one of invalid ones with their reason
-    staged/<batch>/<load>/commits/<attempt>   marker written after both
-    clean/<key>/data/<attempt>                the upserted table, partitioned by date
-
-A load is identified by the batch name and the files it reads, so loading the same batch twice
-finds the committed load and changes nothing. A load that stopped before its marker is never
-read; the next run writes a new attempt. The clean table is keyed by the set of committed loads,
-so a re-run over the same loads returns the same saved table, and a stop half way through
-leaves the previous one untouched.
+    staged/<load>/data/<attempt>      rows as delivered, with the reason why a row is invalid
+    staged/<load>/commits/<attempt>   marker written after them
+    clean/<key>/data/<attempt>        the upserted table, partitioned by date
+
+A load is identified by the files it reads, so loading the same files twice finds the committed load and
+changes nothing. All batches in them are checked in one scan. A load that stopped before its marker is never
+read; the next run writes a new attempt. The clean table is keyed by the set of committed loads, so a re-run
+over the same loads returns the same saved table, and a stop half way through leaves the previous one
+untouched.
 """
 
 from __future__ import annotations
@@ -22,54 +21,44 @@ from pyspark.sql import functions as F
 from ridecast.operators import ingest as IG
 from ridecast.session import new_work_dir
 from ridecast.sources import tables
-from ridecast.sources.files import cache_key, committed_paths, input_version, saved_attempt, saved_path, write_parquet
+from ridecast.sources.files import cache_key, committed_paths, input_version, saved_path
 
 
-def read_batch(spark: SparkSession, path: str, batch: str) -> DataFrame:
-    """One delivered batch read with the declared trips schema."""
-    return spark.read.schema(tables.TRIPS_SCHEMA).parquet(path).where(F.col("batch") == F.lit(batch))
+def load_batches(spark: SparkSession, out_dir: str, path: str) -> str:
+    """Stage the delivered files at ``path``; a load already committed is reused. Returns the staged path."""
+    rows = spark.read.schema(tables.TRIPS_SCHEMA).parquet(path)
+    load = cache_key(kind="load", input=input_version(rows))
+    return saved_path(spark, f"{out_dir}/staged", load, lambda: rows.withColumn("reason", IG.invalid_reason(rows)))
 
 
-def load_batch(spark: SparkSession, out_dir: str, batch: str, rows: DataFrame) -> str:
-    """Stage one batch; a load already committed is reused. Returns the staged data path."""
-    load = cache_key(kind="batch", batch=batch, input=input_version(rows))
-
-    def save(path: str) -> None:
-        valid, quarantined = IG.validate(rows)
-        write_parquet(quarantined, f"{path}/invalid")
-        write_parquet(valid, f"{path}/valid")
-
-    return saved_attempt(spark, f"{out_dir}/staged/{batch}", load, save)
-
-
-def committed_loads(spark: SparkSession, out_dir: str) -> list[str]:
-    """Data paths of every committed batch load under ``out_dir``."""
-    return committed_paths(spark, f"{out_dir}/staged/*/*")
+def staged_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of all committed loads, with the reason why a row is invalid, or null."""
+    paths = committed_paths(spark, f"{out_dir}/staged/*")
+    if not paths:
+        raise ValueError(f"no committed load under {out_dir}")
+    return spark.read.parquet(*paths)
 
 
 def upsert_clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The clean table over every committed batch load: one row per id, latest batch winning."""
-    paths = committed_loads(spark, out_dir)
-    if not paths:
-        raise ValueError(f"no committed batch load under {out_dir}")
-    key = cache_key(kind="clean", loads=paths)
+    """The clean table over every committed load: one row per id, latest batch winning."""
+    staged = staged_rows(spark, out_dir)
+    key = cache_key(kind="clean", loads=committed_paths(spark, f"{out_dir}/staged/*"))
 
     def build() -> DataFrame:
-        return IG.latest_per_id(spark.read.schema(tables.TRIPS_SCHEMA).parquet(*[f"{p}/valid" for p in paths]))
+        valid = staged.where("reason is null").drop("reason")
+        return IG.latest_per_id(valid.withColumns({c: tables.nan_to_null(c) for c in tables.ESTIMATES}))
 
-    return spark.read.schema(tables.TRIPS_SCHEMA).parquet(saved_path(spark, f"{out_dir}/clean", key, build, ["create_date"]))
+    clean = spark.read.schema(tables.TRIPS_SCHEMA).parquet(saved_path(spark, f"{out_dir}/clean", key, build, [tables.DATE]))
+    return clean.select(*tables.TRIPS_SCHEMA.names)
 
 
 def ingest_trip_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage every batch of the trips table, then upsert them into the clean table."""
     out = out_dir or new_work_dir(spark, "ingest_trip_batches")
-    path = tables.table_path(data_dir, "trips")
-    names = [r[0] for r in spark.read.schema(tables.TRIPS_SCHEMA).parquet(path).select("batch").distinct().collect()]
-    for batch in sorted(n for n in names if n is not None):
-        load_batch(spark, out, batch, read_batch(spark, path, batch))
+    load_batches(spark, out, tables.table_path(data_dir, "trips"))
     return upsert_clean(spark, out)
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The quarantined rows of all committed loads, with their reasons."""
-    return spark.read.parquet(*[f"{p}/invalid" for p in committed_loads(spark, out_dir)])
+    """The invalid rows of all committed loads, as delivered, with their reasons."""
+    return staged_rows(spark, out_dir).where(F.col("reason").isNotNull())

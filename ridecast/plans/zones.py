@@ -33,7 +33,7 @@ def poi_label_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | N
     """Write the POI table as headered GBK CSV and read it back with the POI schema."""
     path = f"{out_dir or new_work_dir(spark, 'poi_csv')}/poi_gbk"
     write_csv(tables.poi(spark, data_dir), path, encoding="GBK", header=True, null_token=NULL_TOKEN)
-    return read_csv(spark, path, tables.POI_SCHEMA, encoding="GBK", header=True, null_token=NULL_TOKEN)
+    return read_csv(spark, path, tables.POI_SCHEMA, encoding="GBK", header=True, null_token=NULL_TOKEN, multi_line=True)
 
 
 POI_PROFILE_SQL = (

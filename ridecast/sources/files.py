@@ -152,18 +152,14 @@ def saved_attempt(spark: SparkSession, root: str, key: str, save: Callable[[str]
 
 
 def committed_paths(spark: SparkSession, bases: str) -> list[str]:
-    """Data paths of every committed saved table whose folder matches the glob ``bases``."""
+    """Data paths of every committed saved table whose folder matches the glob ``bases``, found in one read."""
     try:
-        marks = (
-            spark.read.schema("attempt STRING")
-            .json(f"{bases}/commits/*")
-            .select(F.input_file_name().alias("f"))
-            .collect()
-        )
+        marks = spark.read.schema("attempt STRING").json(f"{bases}/commits/*")
     except AnalysisException:
         return []
-    found = sorted({m.f.split("/commits/")[0] for m in marks})
-    return [p for p in (committed_attempt(spark, b) for b in found) if p]
+    base = F.substring_index(F.input_file_name(), "/commits/", 1)
+    firsts = marks.select(base.alias("base"), "attempt").groupBy("base").agg(F.min("attempt").alias("attempt"))
+    return sorted(f"{r.base}/data/{r.attempt}" for r in firsts.collect())
 
 
 def saved_table(spark: SparkSession, root: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:

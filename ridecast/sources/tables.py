@@ -1,4 +1,4 @@
-"""Declared schemas of the five input tables and their readers.
+"""Declared schemas of the input tables and their readers.
 
 Every reader applies a declared schema instead of inferring one, and converts NaN in the
 estimate columns to null, so that averages, comparisons and ceilings skip missing values the way
@@ -75,12 +75,25 @@ ZONE_GROUPS_SCHEMA = T.StructType(
     [T.StructField("location", T.StringType()), T.StructField("cluster", T.IntegerType())]
 )
 
+WEATHER_SCHEMA = T.StructType(
+    [
+        T.StructField("create_date", T.DateType()),
+        T.StructField("create_hour", T.IntegerType()),
+        T.StructField("revision", T.IntegerType()),
+        T.StructField("condition", T.StringType()),
+        T.StructField("temperature", T.DoubleType()),
+        T.StructField("rain_mm", T.DoubleType()),
+        T.StructField("wind_speed", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "trips": TRIPS_SCHEMA,
     "requests": REQUESTS_SCHEMA,
     "poi": POI_SCHEMA,
     "holidays": HOLIDAYS_SCHEMA,
     "zone_groups": ZONE_GROUPS_SCHEMA,
+    "weather": WEATHER_SCHEMA,
 }
 
 
@@ -123,5 +136,9 @@ def holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holidays")
 
 
+def weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "weather")
+
+
 def zone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zone_groups")

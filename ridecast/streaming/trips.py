@@ -1,25 +1,22 @@
 """Streaming cell counts, order deduplication and zone departures.
 
-Trip files are read with ``readStream`` and processed in micro-batches by ``foreachBatch``.
-Each micro-batch is reduced to a small delta (partial counts, one row per key) and saved under
-its epoch number with a commit marker. After a stop, Structured Streaming replays the last
-epoch from its checkpoint; a replayed epoch finds its committed delta and writes nothing, so no
-row is counted twice and none is lost. The current result is an aggregation over all committed
-deltas, which also takes in late rows whenever they arrive: no watermark drops anything.
-
-Deltas hold reduced rows (per cell, per id, per zone-hour-rider), so state grows with distinct
-keys, not with rows, and no key is ever held by one task across micro-batches.
+Trip files are read with ``readStream`` and aggregated by Structured Streaming itself, whose state is kept beside
+the stream's progress in its checkpoint folder. The state is the result: it is read back as a table. A restart goes
+on from the last finished micro-batch, so no row is lost or counted twice; no watermark is set, so late rows count
+whenever they arrive. Spark merges and removes old state files, so that a read costs the same after ten or ten
+thousand micro-batches.
+
+State holds one row per key (cell, order id, or zone, hour and rider), spread over the shuffle partitions of the first
+run. For more keys than executors have memory, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's
+RocksDB provider before the first run and for every read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.operators.cells import keyed_rows
-from ridecast.sources.files import committed_paths, saved_path
 from ridecast.sources.tables import CELL_KEYS, DATE, HOUR, START, TRIPS_SCHEMA
 
 
@@ -28,87 +25,30 @@ def trip_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> D
     return spark.readStream.schema(TRIPS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def run_deltas(
-    stream: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    reduce: Callable[[DataFrame, int], DataFrame],
-    wait: bool = True,
-):
-    """Run ``stream`` until the files present now are consumed, saving ``reduce(batch, epoch)``
-    of every micro-batch exactly once under ``out_dir/deltas``. Returns the streaming query."""
-    spark = stream.sparkSession
-
-    def each(batch: DataFrame, epoch: int) -> None:
-        saved_path(spark, f"{out_dir}/deltas", f"epoch={epoch:012d}", lambda: reduce(batch, epoch))
-
-    query = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    if wait:
-        query.awaitTermination()
-    return query
-
-
-def deltas(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    paths = committed_paths(spark, f"{out_dir}/deltas/*")
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-# --- Cell counts --------------------------------------------------------------------------------
-
-CELL_DELTA = "create_date DATE, create_hour INT, start_geo_id STRING, end_geo_id STRING, demand_count BIGINT"
-
-
-def cell_count_delta(batch: DataFrame, epoch: int) -> DataFrame:
-    return keyed_rows(batch).groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("demand_count"))
+def keep_current(counts: DataFrame, checkpoint: str) -> DataFrame:
+    """Bring the streaming aggregation ``counts`` up to date with the files present now, and return its state:
+    keys and aggregates."""
+    query = counts.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+    return counts.sparkSession.read.format("statestore").load(checkpoint).select("key.*", "value.*")
 
 
-def cell_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current cell counts: the sum of all committed per-batch counts."""
-    return deltas(spark, out_dir, CELL_DELTA).groupBy(*CELL_KEYS).agg(F.sum("demand_count").cast("long").alias("demand_count"))
+def cell_counts(trips: DataFrame, checkpoint: str) -> DataFrame:
+    """Orders per cell so far."""
+    state = keep_current(keyed_rows(trips).groupBy(*CELL_KEYS).count(), checkpoint)
+    return state.withColumnRenamed("count", "demand_count")
 
 
-# --- Order deduplication ------------------------------------------------------------------------
-
-DEDUP_COLS = ["id", "create_date", "create_hour", "start_geo_id", "end_geo_id", "batch"]
-DEDUP_DELTA = (
-    "id STRING, create_date DATE, create_hour INT, start_geo_id STRING, end_geo_id STRING, batch STRING, "
-    "epoch BIGINT, copies BIGINT"
-)
-
-
-def order_delta(batch: DataFrame, epoch: int) -> DataFrame:
-    """Per id in the micro-batch: one of its rows and how many rows it had."""
-    rows = batch.where(F.col("id").isNotNull()).select(*DEDUP_COLS)
-    first = F.min(F.struct(*[F.col(c) for c in DEDUP_COLS[1:]]))
-    return rows.groupBy("id").agg(first.alias("_r"), F.count(F.lit(1)).alias("copies")).select(
-        "id", *[F.col(f"_r.{c}").alias(c) for c in DEDUP_COLS[1:]], F.lit(epoch).cast("long").alias("epoch"), "copies"
-    )
-
-
-def deduplicated_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+def deduplicated_orders(trips: DataFrame, checkpoint: str) -> DataFrame:
     """One row per order id: the columns of its first arrival and the number of copies seen."""
-    d = deltas(spark, out_dir, DEDUP_DELTA)
-    first = F.min_by(F.struct(*[F.col(c) for c in DEDUP_COLS[1:]]), F.col("epoch"))
-    return d.groupBy("id").agg(first.alias("_r"), F.sum("copies").cast("long").alias("copies")).select(
-        "id", *[F.col(f"_r.{c}").alias(c) for c in DEDUP_COLS[1:]], "copies"
-    )
-
-
-# --- Zone departures ----------------------------------------------------------------------------
-
-DEPARTURE_DELTA = "create_date DATE, create_hour INT, start_geo_id STRING, member_id STRING, n BIGINT"
-
-
-def departure_delta(batch: DataFrame, epoch: int) -> DataFrame:
-    """Orders per (event hour, origin zone, rider) in the micro-batch."""
-    rows = batch.where(F.col(START).isNotNull() & F.col(DATE).isNotNull() & F.col(HOUR).isNotNull())
-    return rows.groupBy(DATE, HOUR, START, "member_id").agg(F.count(F.lit(1)).alias("n"))
+    columns = [DATE, HOUR, START, "end_geo_id", "batch"]
+    rows = trips.where(F.col("id").isNotNull()).groupBy("id")
+    state = keep_current(rows.agg(F.first(F.struct(*columns)).alias("first"), F.count("*").alias("copies")), checkpoint)
+    return state.select("id", "first.*", F.col("count").alias("copies"))
 
 
-def zone_departures(spark: SparkSession, out_dir: str) -> DataFrame:
+def zone_departures(trips: DataFrame, checkpoint: str) -> DataFrame:
     """Per event hour and origin zone: departures and distinct riders."""
-    return deltas(spark, out_dir, DEPARTURE_DELTA).groupBy(DATE, HOUR, START).agg(
-        F.sum("n").cast("long").alias("departures"), F.count_distinct("member_id").alias("distinct_members")
-    )
+    hour = [DATE, HOUR, START]
+    state = keep_current(keyed_rows(trips, hour).groupBy(*hour, "member_id").count(), checkpoint)
+    return state.groupBy(*hour).agg(F.sum("count").alias("departures"), F.count_distinct("member_id").alias("distinct_members"))

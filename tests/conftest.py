@@ -13,7 +13,7 @@ import pytest
 
 from ridecast.session import local_session
 
-TABLES = ("trips", "requests", "poi", "holidays", "zone_groups")
+TABLES = ("trips", "requests", "poi", "holidays", "zone_groups", "weather")
 
 
 def data_root() -> str:

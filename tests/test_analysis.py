@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ridecast.operators import bootstrap as BS
 from ridecast.operators import cells as C
 from ridecast.operators import profiling as PR
 from ridecast.operators import sampling as SA
 from ridecast.plans import analysis as A
+from ridecast.plans import weather as W
 from ridecast.sources import tables
 
 from conftest import assert_matches_sql, data_root, duck
@@ -142,5 +145,46 @@ def test_hand_worked_profiles(spark):
     corr = {(r.x, r.y): r.r for r in PR.correlation_matrix(df, ["v", "k"]).collect()}
     assert corr[("v", "k")] is None and corr[("v", "v")] == pytest.approx(1.0)
     sk = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "y double")
-    assert PR.skewness(sk, "y", "y").first()["skew"] == pytest.approx(1.763633, rel=1e-6)
-    assert PR.skewness(df, "k", "k").first()["skew"] == 0.0
+    assert PR.skewness(sk, "y").first()["skew"] == pytest.approx(1.763633, rel=1e-6)
+    assert PR.skewness(df, "k").first()["skew"] == 0.0
+
+
+def test_bootstrap_interval_holds_the_exact_one(spark):
+    """Against resampling all rows themselves, and in a group of a single row."""
+    rng = np.random.default_rng(4)
+    y = rng.geometric(0.3, 300)
+    group = np.where(np.arange(300) < 120, 1, 2)
+    df = spark.createDataFrame([(int(g), int(v)) for g, v in zip(group, y)] + [(3, 7), (None, 5)], "g int, y int")
+    got = {r.value: r for r in BS.bootstrap_means(df.repartition(4), ["g"], "y").collect()}
+    picks = rng.integers(0, 300, (20_000, 300))
+    for g in (1, 2):
+        inside = group[picks] == g
+        means = (y[picks] * inside).sum(1) / inside.sum(1)
+        low, high = np.quantile(means, [[0.005, 0.06], [0.94, 0.995]])
+        assert low[0] <= got[g].lower <= low[1] and high[0] <= got[g].upper <= high[1]
+        assert got[g].mean == pytest.approx(y[group == g].mean()) and got[g].n == (group == g).sum()
+    assert tuple(got[3])[2:] == (1, 7.0, 7.0, 7.0) and set(got) == {1, 2, 3}
+    again = BS.bootstrap_means(df.repartition(2), ["g"], "y")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.values()))
+
+
+def test_bootstrap_means_cover_all_cells(spark, odd):
+    got = A.bootstrap_demand_means(spark, odd).toPandas()
+    cells = C.demand_counts(tables.trips(spark, odd)).count()
+    assert set(got.attribute) == {"create_hour", "day_of_week", "holiday", "hour_cls", "start_cluster", "end_cluster"}
+    assert got[got.attribute == "create_hour"].n.sum() == cells
+    assert ((got.lower <= got["mean"]) & (got["mean"] <= got.upper)).all()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_weather_effect_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(W.weather_demand_effect(spark, data_dir), W.WEATHER_DEMAND_EFFECT_SQL, data_dir)
+
+
+def test_heavy_routes_within_bounds(spark, odd):
+    orders = C.keyed_rows(tables.trips(spark, odd)).groupBy("start_geo_id", "end_geo_id").count().collect()
+    exact, n = {(r[0], r[1]): r[2] for r in orders}, sum(r[2] for r in orders)
+    got = {(r[0], r[1]): r[2] for r in A.approx_heavy_routes(spark, odd).collect()}
+    assert set(got) >= {k for k, v in exact.items() if v >= 0.01 * n}
+    assert all(exact[k] >= 0.009 * n and abs(v - exact[k]) <= 0.001 * n for k, v in got.items())

@@ -11,6 +11,7 @@ from ridecast.operators import models as M
 from ridecast.plans import forecast as FC
 from ridecast.plans import streaming as PS
 from ridecast.sources import tables
+from ridecast.streaming import requests as SR
 from ridecast.streaming import trips as ST
 
 from conftest import assert_frames_match, assert_matches_sql, duck
@@ -28,27 +29,62 @@ def test_streaming_matches_batch(spark, odd, tmp_path, job, sql):
     assert_matches_sql(job(spark, odd, out_dir=str(tmp_path / "s")), sql, odd)
 
 
-def _split_batches(spark, data_dir, folder):
+def _arrive(spark, data_dir, batch, folder):
+    """One delivery of trips: a single file, later than those before it."""
     trips = spark.read.parquet(tables.table_path(data_dir, "trips"))
-    for b in ("2017-07", "2017-08"):
-        trips.where(F.col("batch") == b).coalesce(1).write.parquet(f"{folder}/batch={b}")
+    trips.where(F.col("batch") == batch).coalesce(1).write.parquet(folder)
 
 
 def test_restart_resumes_without_double_counting(spark, odd, tmp_path):
-    src = tmp_path / "src"
-    src.mkdir()
-    trips = spark.read.parquet(tables.table_path(odd, "trips"))
-    trips.where(F.col("batch") == "2017-07").coalesce(1).write.parquet(str(src / "a"))
-    out = str(tmp_path / "out")
-    ckpt = f"{out}/checkpoint"
-    # first run sees the July files only
-    ST.run_deltas(ST.trip_stream(spark, str(src / "*")), out, ckpt, ST.cell_count_delta)
-    # late rows arrive in the August batch; the stream restarts from its checkpoint
-    trips.where(F.col("batch") == "2017-08").coalesce(1).write.parquet(str(src / "b"))
-    ST.run_deltas(ST.trip_stream(spark, str(src / "*")), out, ckpt, ST.cell_count_delta)
-    # a third restart with nothing new changes nothing
-    ST.run_deltas(ST.trip_stream(spark, str(src / "*")), out, ckpt, ST.cell_count_delta)
-    assert_matches_sql(ST.cell_counts(spark, out), PS.STREAMING_CELL_COUNTS_SQL, odd)
+    checkpoint = str(tmp_path / "checkpoint")
+
+    def run():
+        return ST.cell_counts(ST.trip_stream(spark, str(tmp_path / "src" / "*")), checkpoint)
+
+    _arrive(spark, odd, "2017-07", str(tmp_path / "src" / "a"))
+    july = run().count()
+    _arrive(spark, odd, "2017-08", str(tmp_path / "src" / "b"))  # late rows of July included
+    assert run().count() > july
+    assert_matches_sql(run(), PS.STREAMING_CELL_COUNTS_SQL, odd)  # nothing new: nothing changes
+
+
+def test_first_arrival_of_an_order_wins(spark, tmp_path):
+    """The same ids in two deliveries, in one run and over a restart."""
+    rows = spark.createDataFrame([(f"i{i}",) for i in range(40)], "id string")
+
+    def deliver(hour: int, ids, name: str):
+        columns = {f.name: F.lit(None).cast(f.dataType) for f in tables.TRIPS_SCHEMA if f.name != "id"}
+        out = ids.withColumns({**columns, "create_hour": F.lit(hour)}).select(*tables.TRIPS_SCHEMA.names)
+        out.coalesce(1).write.parquet(str(tmp_path / "src" / name))
+
+    def run():
+        got = ST.deduplicated_orders(ST.trip_stream(spark, str(tmp_path / "src" / "*")), str(tmp_path / "checkpoint"))
+        return {r.id: (r.create_hour, r.copies) for r in got.collect()}
+
+    deliver(20, rows, "a")
+    deliver(3, rows.union(rows), "b")
+    assert set(run().values()) == {(20, 3)}
+    deliver(1, rows.union(spark.createDataFrame([("new",)], "id string")), "c")
+    got = run()
+    assert got.pop("new") == (1, 1) and set(got.values()) == {(20, 4)} and len(got) == 40
+
+
+def test_a_second_call_goes_on_from_the_first(spark, odd):
+    first = sorted(map(tuple, PS.streaming_zone_departures(spark, odd).collect()), key=str)
+    assert first and sorted(map(tuple, PS.streaming_zone_departures(spark, odd).collect()), key=str) == first
+
+
+def test_requests_are_answered_alike_however_they_arrive(spark, odd, tmp_path):
+    training = replace(FC.ONLINE, tune=False, preset=replace(M.SHALLOW, rounds=2, min_instances=5))
+    whole = sorted(map(tuple, PS.streaming_request_forecast(spark, odd, str(tmp_path / "whole"), training).collect()))
+    requests = tables.requests(spark, odd)
+    assert [i for i, _ in whole] == sorted(r.test_id for r in requests.select("test_id").collect())
+    assert sorted(map(tuple, FC.forecast_demand(spark, odd, training=training).collect())) == pytest.approx(whole)
+    saved = FC.forecast_model(spark, odd, training)
+    for part in (0, 1):  # two arrivals, with a stop between them
+        requests.where(F.col("test_id") % 2 == part).repartition(3).write.parquet(str(tmp_path / "src" / str(part)))
+        got = SR.answer_requests(saved, str(tmp_path / "src" / "*"), str(tmp_path / "parts"), files_per_trigger=2)
+    assert sorted(map(tuple, got.collect())) == whole
 
 
 def test_order_dedup_each_id_once(spark, odd, tmp_path):

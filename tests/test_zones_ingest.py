@@ -95,14 +95,29 @@ def test_ingest_latest_batch_wins_and_rerun_is_stable(spark, odd, tmp_path):
     assert clean.where(F.isnan("estimate_money")).count() == 0
 
 
-def test_validation_reasons(spark):
+def test_validation_reasons(spark, tmp_path):
     df = spark.createDataFrame(
         [("a", "2017-07-01", 3, "s", "e"), (None, "2017-07-01", 3, "s", "e"), ("c", "2017-07-01", 24, "s", "e")],
         "id string, d string, create_hour int, start_geo_id string, end_geo_id string",
     ).withColumn("create_date", F.to_date("d")).drop("d")
-    valid, bad = IG.validate(df)
-    assert [r.id for r in valid.collect()] == ["a"]
-    assert sorted(r.reason for r in bad.collect()) == ["create_hour outside 0..23", "missing id"]
+    reasons = [(r.id, r.reason) for r in df.withColumn("reason", IG.invalid_reason(df)).collect()]
+    assert reasons == [("a", None), (None, "missing id"), ("c", "create_hour outside 0..23")]
+
+
+def test_clean_table_keeps_the_column_order_and_quarantine_the_rest(spark, odd, tmp_path):
+    clean = PI.ingest_trip_batches(spark, odd, out_dir=str(tmp_path))
+    raw = tables.raw_trips(spark, odd)
+    assert clean.columns == raw.columns
+    valid = raw.where(IG.invalid_reason(raw).isNull())
+    assert PI.quarantine(spark, str(tmp_path)).count() == raw.count() - valid.count()
+
+
+def test_a_label_with_a_line_break_survives_the_csv(spark, tmp_path):
+    # a made-up label in Chinese that holds a line break
+    poi = spark.createDataFrame([("z", "加油\n站", 3)], "location string, gas_station string, gas_station_cnt int")
+    full = poi.select(*[f.name if f.name in poi.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in tables.POI_SCHEMA])
+    full.write.parquet(str(tmp_path / "poi.parquet"))
+    assert PZ.poi_label_csv_roundtrip(spark, str(tmp_path), str(tmp_path / "out")).collect() == full.collect()
 
 
 def test_input_version_changes_when_a_file_is_rewritten(spark, tmp_path):
