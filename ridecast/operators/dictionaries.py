@@ -1,36 +1,40 @@
 """Dense integer codes for raw text keys, and the encoders that swap keys for codes.
 
-Codes run over exactly 0..n-1. A global ``row_number`` would put every value in one task, so the
-codes are assigned in two levels: each distinct value falls in one of ``buckets`` hash buckets;
-a small table of per-bucket counts gives each bucket its starting offset, and values are ranked
-within their bucket. The offset table has at most ``buckets`` rows whatever the data size.
+Codes run over exactly 0..n-1, in the order in which values first appear in the trips: by the hour of their first
+row, and by a hash within that hour. A global ``row_number`` would put every value in one task, so codes are
+assigned in two levels: a small table of counts per bucket, an hour or a hash range, gives each bucket its first
+code, and values are ranked within their bucket. New rows only add codes: :func:`extended` keeps those that exist.
 Null is a value like any other and gets a code of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.sources.tables import END, START
+from ridecast.sources.tables import DATE, END, HOUR, START
 
 DEFAULT_BUCKETS = 1 << 16
 
 
+def first_hour(df: DataFrame) -> Column:
+    """Hours since 1970 of a row's date and hour, null where the table has none."""
+    if DATE not in df.columns or HOUR not in df.columns:
+        return F.lit(None).cast("long")
+    return F.unix_date(DATE).cast("long") * 24 + F.col(HOUR)
+
+
 def dense_index(
-    df: DataFrame,
-    order: list[str],
-    out: str,
-    partition: list[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    df: DataFrame, order: list[str], out: str, partition: list[str] | None = None, buckets: int = DEFAULT_BUCKETS, after: str | None = None
 ) -> DataFrame:
     """Adds ``out``: a dense 0-based index of each row within its ``partition`` (whole table if
-    none), in an order fixed by a hash of the ``order`` columns and then by their values.
+    none), in an order fixed by the column ``after`` if given, then by a hash of the ``order`` columns and by
+    their values.
 
     Rows should be distinct on ``partition + order`` for the index to be a ranking of values."""
     partition = partition or []
-    b = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets)).alias("_bucket")
-    keyed = df.withColumn("_bucket", b)
+    hashed = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets))
+    keyed = df.withColumn("_bucket", F.struct(F.col(after) if after else F.lit(0), F.pmod(hashed, F.lit(8)) if after else hashed))
     counts = keyed.groupBy(*partition, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     w_off = (
         Window.partitionBy(*partition)
@@ -47,21 +51,37 @@ def dense_index(
     )
 
 
+def _first_seen(values: DataFrame, value_col: str) -> DataFrame:
+    """Each value once, with the hour it first appears in ``_hour`` (after all others if it has none)."""
+    hour = F.col("_hour") if "_hour" in values.columns else first_hour(values)
+    seen = values.select(value_col, hour.alias("_hour")).groupBy(value_col)
+    return seen.agg(F.coalesce(F.min("_hour"), F.lit((1 << 62))).alias("_hour"))
+
+
 def dictionary(values: DataFrame, value_col: str, code_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``(value_col, code_col)``: one row per distinct value of ``values[value_col]`` (null
-    included) with a dense code 0..n-1."""
-    distinct = values.select(value_col).distinct()
-    return dense_index(distinct, [value_col], code_col, buckets=buckets).select(value_col, code_col)
+    included) with a dense code 0..n-1, by first appearance where ``values`` has dates and hours."""
+    return dense_index(_first_seen(values, value_col), [value_col], code_col, buckets=buckets, after="_hour").select(value_col, code_col)
+
+
+def extended(codes: DataFrame, values: DataFrame) -> DataFrame:
+    """A dictionary with codes for the values that it lacks, following the highest it has.
+
+    ``codes`` has two columns, a value and its code; both keep their names, and every code its value."""
+    value_col, code_col = codes.columns
+    known = codes.select(F.col(value_col).alias("_known"))
+    new = _first_seen(values, value_col).join(known, F.col(value_col).eqNullSafe(F.col("_known")), "left_anti")
+    first = codes.agg(F.coalesce(F.max(code_col) + 1, F.lit(0))).first()[0]
+    added = dense_index(new, [value_col], code_col, after="_hour").select(value_col, (F.col(code_col) + first).alias(code_col))
+    return codes.unionByName(added)
 
 
 def zone_values(trips: DataFrame, requests: DataFrame) -> DataFrame:
-    """All origin and destination zone keys of trips and requests, as one ``location`` column."""
-    cols = [START, END]
-    parts = [df.select(F.col(c).alias("location")) for df in (trips, requests) for c in cols]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """All origin and destination zone keys of trips and requests, as one ``location`` column. Zones that only
+    requests name appear after all others."""
+    trip_zones = trips.select(F.explode(F.array(START, END)).alias("location"), first_hour(trips).alias("_hour"))
+    asked = requests.select(F.explode(F.array(START, END)).alias("location"), F.lit(None).cast("long").alias("_hour"))
+    return trip_zones.unionByName(asked)
 
 
 def location_dictionary(trips: DataFrame, requests: DataFrame) -> DataFrame:

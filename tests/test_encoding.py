@@ -27,7 +27,7 @@ def test_dictionaries_dense(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     trips = tables.trips(spark, data_dir)
     reqs = tables.requests(spark, data_dir)
-    zones = {r[0] for r in dic.zone_values(trips, reqs).distinct().collect()}
+    zones = {r[0] for r in dic.zone_values(trips, reqs).select('location').distinct().collect()}
     _assert_dense(enc.location_dictionary(spark, data_dir), "location", "location_id", zones)
     ids = {r[0] for r in trips.select("id").distinct().collect()}
     _assert_dense(enc.order_id_dictionary(spark, data_dir), "id", "id_new", ids)
@@ -89,3 +89,19 @@ def test_encode_poi_keeps_rows(spark, sf01):
 def test_calendar_jobs_match_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+
+def test_codes_follow_first_appearance(spark, odd):
+    trips = tables.trips(spark, odd)
+    hours = trips.groupBy("member_id").agg(F.min(F.struct("create_date", "create_hour")).alias("first"))
+    rows = hours.join(enc.member_dictionary(spark, odd), "member_id").orderBy("member_id_new").collect()
+    assert [r.first for r in rows] == sorted(r.first for r in rows) and len(rows) > 100
+
+
+def test_new_rows_only_add_codes(spark, odd):
+    trips = tables.trips(spark, odd)
+    july = dic.order_id_dictionary(trips.where("batch = '2017-07'")).persist()
+    both = dic.extended(july, trips)
+    assert july.exceptAll(both).count() == 0
+    _assert_dense(both, "id", "id_new", {r[0] for r in trips.select("id").distinct().collect()})
+    assert both.exceptAll(july).count() > 0 and dic.extended(both, trips).exceptAll(both).count() == 0

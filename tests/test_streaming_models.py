@@ -79,7 +79,7 @@ def test_requests_are_answered_alike_however_they_arrive(spark, odd, tmp_path):
     whole = sorted(map(tuple, PS.streaming_request_forecast(spark, odd, str(tmp_path / "whole"), training).collect()))
     requests = tables.requests(spark, odd)
     assert [i for i, _ in whole] == sorted(r.test_id for r in requests.select("test_id").collect())
-    assert sorted(map(tuple, FC.forecast_demand(spark, odd, training=training).collect())) == pytest.approx(whole)
+    assert sorted(map(tuple, FC.forecast_demand(spark, odd, training=training).collect())) == whole
     saved = FC.forecast_model(spark, odd, training)
     for part in (0, 1):  # two arrivals, with a stop between them
         requests.where(F.col("test_id") % 2 == part).repartition(3).write.parquet(str(tmp_path / "src" / str(part)))
