@@ -17,6 +17,6 @@ library imports them:
 * ``alignment``        - which tokens of two vocabularies stand for one another
 * ``ball_tree``        - exact ranked search for terms
 
-``graphs`` holds the connected components that the near-duplicate operators share, ``batches`` how tasks
-read in small parts.
+``graphs`` holds the connected components that the near-duplicate operators share, ``byte_level`` an encoder
+for packing and alignment, ``batches`` how tasks read in small parts.
 """

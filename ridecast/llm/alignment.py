@@ -10,7 +10,6 @@ the search goes on along the new diagonal.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,31 +17,19 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ridecast.llm.batches import parts
-from ridecast.llm.byte_pair import SPLIT
+from ridecast.llm.byte_level import ByteLevel
 from ridecast.session import new_work_dir
 from ridecast.sources.files import written
 
-#: Texts of more characters go to an encoder that takes white space of any length.
-LONG_TEXT = 200_000
 #: Id pairs that are broadcast to count links; more are joined by shuffle.
 BROADCAST_PAIRS = 2_000_000
 
 
-def byte_of_characters() -> dict[str, int]:
-    """The characters that byte-level vocabularies write for bytes: printable bytes stand for themselves,
-    the others follow from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def _sizes(tokens: dict[int, bytes]) -> np.ndarray:
     sizes = np.zeros(max(tokens) + 1, np.int64)
     sizes[list(tokens)] = list(map(len, tokens.values()))
@@ -54,25 +41,6 @@ def _written(size: int, sign: str) -> np.ndarray:
     return np.array([f"{i}{sign}".encode() for i in range(size)], "S8").view(np.int64)
 
 
-class ByteLevel:
-    """Ids of a byte-level vocabulary in which earlier merges have lower ids."""
-
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        special = {t["content"] for t in json.loads(tokenizer_json)["added_tokens"]}
-        known = byte_of_characters()
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        ranks = {bytes(map(known.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.bytes = {i: t for t, i in ranks.items()}
-
-    def ids(self, text: str) -> np.ndarray:
-        if len(text) > LONG_TEXT:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
-
-
 class Pieces:
     """Ids of a sentence-piece vocabulary, which puts a space before each text."""
 
@@ -127,7 +95,7 @@ class Aligner:
         """Ids of a space and the text in both vocabularies; none where they don't give its bytes back."""
         if text:
             whole = (" " + text).encode()
-            a, b = self.sides[0].ids(" " + text), self.sides[1].ids(text)
+            a, b = self.sides[0].ids(" " + text).astype(np.int64), self.sides[1].ids(text)
             # A byte-level vocabulary can only lose bytes, not change them; the other one may write them anew.
             if self.sizes[0][a].sum() == len(whole) and b"".join(map(self.sides[1].bytes.__getitem__, b)) == whole:
                 return a, np.array(b, np.int64)

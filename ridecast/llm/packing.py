@@ -10,30 +10,23 @@ shortest context, need padding.
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ridecast.llm.batches import parts
+from ridecast.llm.byte_level import byte_level
 
 CONTEXTS = (64, 128, 256, 512, 1024, 2048)
 #: Tokens of remainders that a task gathers before it packs them.
 POOL_TOKENS = 2_000_000
 #: Tokens in one step group: every group holds sequences of one context and costs the same.
 STEP_TOKENS = 64 * 2048
-#: Encoded words that a task remembers.
-KNOWN_WORDS = 300_000
-
-#: A token never spans a space that follows anything and precedes a non-space.
-WORD_GAP = re.compile(r" (?=\S)")
 
 SCHEMA = (
     "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, "
@@ -41,48 +34,6 @@ SCHEMA = (
 )
 
 
-class Encoder:
-    """Token ids of whole texts as little-endian unsigned 32-bit integers, word by word.
-
-    Words not seen before are encoded together, one string for many, and told apart again by how many
-    bytes each token stands for."""
-
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():  # in this vocabulary each character stands for a byte
-            self.token_bytes[i] = len(token)
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def learn(self, words: list[str]) -> None:
-        ids = self.ids("".join(" " + w for w in words))
-        ends = np.cumsum([len(w.encode()) + 1 for w in words])
-        cuts = [0, *(4 * np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 4).tolist()]
-        data = ids.tobytes()
-        self.known.update(zip(words, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        cut = [WORD_GAP.split(t) if t else [] for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*(words[1:] for words in cut)).difference(self.known))
-        for i in range(0, len(new), 1000):
-            self.learn(new[i : i + 1000])
-        known = self.known.__getitem__
-        return [self.ids(w[0]).tobytes() + b"".join(map(known, w[1:])) if w else b"" for w in cut]
-
-
-@lru_cache(maxsize=1)
-def encoder(tokenizer_json: str) -> Encoder:
-    """One encoder for all tasks of a Python process, so that later tasks know the words of earlier ones."""
-    return Encoder(tokenizer_json)
-
-
 class _Packer:
     """Packs the pieces (document, start, ids, tokens of the document) of one task into ``rows``."""
 
@@ -196,11 +147,11 @@ def pack_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_json)
+        encode = byte_level(tokenizer_json)
         packer = _Packer(contexts, TaskContext.get().partitionId() << 33)
         for batch in parts(batches):
-            for doc, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
-                packer.add(doc, ids + end)
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                packer.add(doc, encode.ids(text or "").tobytes() + end)
             if packer.pooled >= POOL_TOKENS:
                 packer.pack()
             if len(packer.rows) >= 2000:

@@ -125,12 +125,14 @@ def without_repeats(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES) -> Data
         F.collect_list("start").alias("cut_starts"), F.collect_list("size").alias("cut_sizes")
     )
     cut = F.udf(without_spans, "string", useArrow=True)
-    out = docs.join(spans, docs.doc_id == F.col("cut_id"), "left")
-    out = out.withColumn("text", cut("text", "cut_starts", "cut_sizes"))
+    # Rows travel as one column, so that no name of theirs can clash with those of the spans.
+    rows = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id") == F.col("cut_id"), "left")
+    rows = rows.withColumn("cut_text", cut("row.text", "cut_starts", "cut_sizes"))
+    columns = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("cut_text")}
     if "n_chars" in docs.columns:
-        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(F.col("cut_id").isNotNull(), length).otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
+        length = F.char_length("cut_text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("cut_id").isNotNull(), length).otherwise(columns["n_chars"])
+    return rows.select(*[value.alias(c) for c, value in columns.items()])
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,13 +175,10 @@ def without_near_copies(docs: DataFrame, shingle_words: int = 3, distance: int =
     ids = near_copies(docs, shingle_words, distance).groupBy("doc_id").agg(
         F.min("component_id").alias("first"), F.count("*").alias("times")
     )
-    ids = ids.where("first <> doc_id or times > 1").select(
-        F.col("doc_id").alias("copied_id"), (F.col("first") == F.col("doc_id")).alias("stays")
-    )
-    ids = written(spark, ids.where("copied_id is not null"), new_work_dir(spark, "simhash"))
-    single = docs.join(ids, docs.doc_id == ids.copied_id, "left_anti")
-    repeated = docs.join(ids.where("stays"), docs.doc_id == F.col("copied_id"), "left_semi")
-    return single.union(repeated.dropDuplicates(["doc_id"]))
+    ids = ids.where("doc_id is not null and (first <> doc_id or times > 1)").select("doc_id", (F.col("first") == F.col("doc_id")).alias("stays"))
+    ids = written(spark, ids, new_work_dir(spark, "simhash"))
+    repeated = docs.join(ids.where("stays").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").union(repeated.dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:

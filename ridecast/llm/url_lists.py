@@ -67,6 +67,6 @@ def match_lists(captures: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy(F.col("host").alias("listed_host"), F.col("day").alias("listed_day"))
         .agg(F.array_sort(F.collect_set("category")).alias("categories"))
     )
-    at = (host(captures.url) == F.col("listed_host")) & (captures.fetched_on == F.col("listed_day"))
-    found = F.coalesce("categories", F.array().cast("array<string>")).alias("categories")
+    at = (host(captures.url) == matched["listed_host"]) & (captures.fetched_on == matched["listed_day"])
+    found = F.coalesce(matched["categories"], F.array().cast("array<string>")).alias("categories")
     return captures.join(matched, at, "left").select(*[captures[c] for c in captures.columns], found)

@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from ridecast.llm import alignment, ball_tree, fertility
+from ridecast.llm import alignment, ball_tree, byte_level, fertility
 
 SCHEMA = "doc_id long, text string, lang string, n long, score double, row int, terms string, groups string"
 
@@ -113,7 +113,7 @@ def plain_alignment(text: str | None, vocabularies) -> tuple[list, list, list]:
     tokenizer = Tokenizer.from_str(vocabularies[0])
     tokenizer.encode_special_tokens = True
     names = tokenizer.encode(" " + text, add_special_tokens=False)
-    byte_of = alignment.byte_of_characters()
+    byte_of = byte_level.byte_of_characters()
     a = [(i, bytes(byte_of[c] for c in token)) for i, token in zip(names.ids, names.tokens)]
     pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabularies[1])
     b = [
@@ -176,8 +176,8 @@ def test_diagonals_hold_all_common_ends():
 
 
 def test_long_white_space_is_encoded(vocabularies):
-    known = alignment.ByteLevel(vocabularies[0])
-    text = " " * (alignment.LONG_TEXT * 10) + "x"
+    known = byte_level.ByteLevel(vocabularies[0])
+    text = " " * (byte_level.LONG_TEXT * 10) + "x"
     assert b"".join(map(known.bytes.get, known.ids(text).tolist())) == text.encode()
 
 
