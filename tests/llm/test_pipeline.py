@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ridecast.llm import passage_dedup, simhash, url_lists
+from ridecast.llm.byte_level import byte_level
 
 
 def prose(seed: int, words: int, syllables: str = "ra to mi ne su lo ka vi de po") -> str:
@@ -31,7 +33,9 @@ def test_pipeline_drops_copies_and_repeats_and_packs_the_rest(spark, tmp_path):
     totals = {r.doc_id: r.doc_tokens for r in packed}
     assert pieces == totals  # every token of a kept document is packed once
     assert set(range(60)) - {3} <= set(totals) and 60 not in totals and not {63, 64} & set(totals)
-    assert totals[62] < totals[61] + 20  # the passage stays in the first document that has it
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        own = len(byte_level(f.read()).ids(texts[5][::-1]))
+    assert abs(totals[62] - own) < 20  # the passage stays in the first document that has it
 
 
 def test_columns_may_have_the_names_that_operators_use_inside(spark):
