@@ -27,6 +27,8 @@ PASSAGE_BYTES = 160
 WINDOW = 16
 #: How far a cut moves to the edge of a word. Where none is as near, as in Chinese or Thai, it stays.
 WORD_BYTES = 64
+#: Passages that are broadcast to where their texts are; for more, texts are shuffled instead.
+BROADCAST_PASSAGES = 500_000
 
 GEAR = np.random.default_rng(20).integers(0, 1 << 16, 256, np.uint16)
 
@@ -124,6 +126,8 @@ def without_repeats(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES) -> Data
     spans = found.groupBy(F.col("doc_id").alias("cut_id")).agg(
         F.collect_list("start").alias("cut_starts"), F.collect_list("size").alias("cut_sizes")
     )
+    if found.count() <= BROADCAST_PASSAGES:
+        spans = F.broadcast(spans)
     cut = F.udf(without_spans, "string", useArrow=True)
     # Rows travel as one column, so that no name of theirs can clash with those of the spans.
     rows = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id") == F.col("cut_id"), "left")
