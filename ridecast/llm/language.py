@@ -8,7 +8,6 @@ lead over the second means that none really fits.
 import re
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -107,13 +106,14 @@ def in_known_languages(docs: DataFrame) -> DataFrame:
     Without any label nothing can be told apart, so all rows with a letter stay."""
     samples = language_samples(docs)
 
-    @F.pandas_udf("boolean")
-    def known(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    text = docs.columns.index("text")
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classify = Classifier(samples)
-        for texts in batches:
-            yield texts.map(lambda text: not classify(text)[2]).astype(bool)
+        for batch in parts(batches):
+            yield batch.filter(pa.array([not classify(t.as_py())[2] for t in batch.column(text)], pa.bool_()))
 
-    return docs.where(known("text"))
+    return docs.mapInArrow(known, docs.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

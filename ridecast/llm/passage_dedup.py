@@ -128,15 +128,22 @@ def without_repeats(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES) -> Data
     )
     if found.count() <= BROADCAST_PASSAGES:
         spans = F.broadcast(spans)
-    cut = F.udf(without_spans, "string", useArrow=True)
+    names = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches):
+            columns = dict(zip(names, batch.column(0).flatten()))
+            found = [c.to_pylist() for c in (columns["text"], batch.column(1), batch.column(2))]
+            texts = [without_spans(*row) for row in zip(*found)]
+            columns["text"] = pa.array(texts, pa.string())
+            if "n_chars" in columns:
+                lengths = zip(texts, found[1], columns["n_chars"].to_pylist())
+                columns["n_chars"] = pa.array([len(t) if cuts and t is not None else n for t, cuts, n in lengths], columns["n_chars"].type)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names)
+
     # Rows travel as one column, so that no name of theirs can clash with those of the spans.
     rows = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id") == F.col("cut_id"), "left")
-    rows = rows.withColumn("cut_text", cut("row.text", "cut_starts", "cut_sizes"))
-    columns = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("cut_text")}
-    if "n_chars" in docs.columns:
-        length = F.char_length("cut_text").cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.col("cut_id").isNotNull(), length).otherwise(columns["n_chars"])
-    return rows.select(*[value.alias(c) for c, value in columns.items()])
+    return rows.select("row", "cut_starts", "cut_sizes").mapInArrow(cut, docs.schema)
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
