@@ -13,7 +13,7 @@ Subpackages:
 * ``operators`` - demand cells, reports, cleaning, dictionaries, features, sampling, profiling,
   approximate summaries, ingestion, zone clustering, models and metrics
 * ``plans``     - end-to-end jobs that read a data folder and compose the operators
-* ``streaming`` - Structured Streaming versions of the cell, dedup and departure counts
+* ``streaming`` - Structured Streaming versions of the cell, dedup and departure counts, and streamed forecasts
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
