@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.operators import cells as C
 from ridecast.operators import dictionaries as dic
 from ridecast.operators.ingest import invalid_reason
 from ridecast.session import new_work_dir
