@@ -1,17 +1,22 @@
 """Log-probabilities of texts under a log-bilinear neural model.
 
 The score of a word after another is the product of a context vector and a target vector, plus a bias.
-The model knows the most frequent words by themselves and the others as one class, inside which they are
-shared out by their counts. It is trained in numpy by noise-contrastive estimation from how often each class
-follows each other one, counted over the whole corpus; as these counts are a table of bounded size, both the
-data and the noise enter by their expectation instead of by samples. Word counts, which grow with the corpus,
-stay in Spark: only the most frequent are held by tasks, and the rest are joined.
+The vocabulary of the model grows with the corpus; words outside it form one class, inside which they are
+shared out by their counts.
+
+Training is noise-contrastive estimation in numpy, in two steps. First the most frequent words, the landmarks,
+are trained against each other. Then, with the vectors of the landmarks held fixed, every word of the vocabulary
+is fitted by itself, from how often it stands before and after each of them; Spark counts these neighbours over
+the whole corpus and spreads the fits over tasks. Since landmarks are few, data and noise enter by their
+expectation instead of by samples. Probabilities are normalised over the whole vocabulary.
+
+Word counts stay in Spark: only the most frequent are held by tasks, and the rest are joined.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -25,18 +30,26 @@ from ridecast.llm.batches import parts
 from ridecast.session import new_work_dir
 from ridecast.sources.files import written
 
-#: Words with a class of their own, the end of a text among them.
-CLASSES = 1000
+#: Frequent words, and one class of all others, whose neighbourhood every word is fitted to.
+LANDMARKS = 1000
+#: Words of the vocabulary for the cube root of the number of tokens: 7,500 for 3 million tokens, 84,000 for
+#: 5 billion and 1.3 million for 16 trillion. Tasks hold 250 bytes or so for each.
+VOCABULARY_GROWTH = 50
 #: Most frequent words whose counts every task holds; those of all others are joined.
 HELD_WORDS = 100_000
-#: Distinct words that a task counts before it passes the counts on.
+#: Distinct words, or neighbours, that a task counts before it passes the counts on.
 COUNTED_WORDS = 500_000
+COUNTED_PAIRS = 2_000_000
+#: Words fitted by one task.
+FITTED_WORDS = 1000
 
 WIDTH = 24
 STEPS = 100
 NOISE = 10
 #: Pulls the vectors towards zero, that is, the model towards single counts, the more the less text there is.
 DECAY = 20
+FIT_STEPS = 30
+FIT_DECAY = 10
 
 #: The token after the last word of a text; no word is empty.
 END = b""
@@ -69,62 +82,179 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def class_pairs(texts: DataFrame, classes: dict[bytes, int]) -> np.ndarray:
-    """How often each class follows each other one, as a matrix by context and target. The last class
-    takes all words that are not in ``classes``; the context of a first word is the end."""
-    size = len(classes) + 1
+def neighbours(texts: DataFrame, places: dict[bytes, int], landmarks: int) -> DataFrame:
+    """``side, word, landmark, n``: how often each word follows each landmark (side 0) and comes before it
+    (side 1). Words are numbered by ``places``, all others share the next number; the last landmark takes all
+    words from its number on. The word before the first one is the end."""
+    size = len(places) + 1
+
+    def table(codes: list[np.ndarray]) -> pa.RecordBatch:
+        seen, n = np.unique(np.concatenate([np.empty(0, np.int64), *codes]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n)], ["code", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(size * size, np.int64)
+        codes: list[np.ndarray] = []
+        waiting = 0
         for batch in parts(batches):
             for text in batch.column(0).cast(pa.binary()).to_pylist():
                 words = tokens(text)
-                found = np.fromiter(map(classes.get, words, repeat(size - 1)), np.int64, len(words))
-                np.add.at(pairs, np.roll(found, 1) * size + found, 1)
-        seen = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
-
-    counted = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(size * size)
-    pairs[counted["pair"].to_numpy(np.int64)] = counted["n"]
-    return pairs.reshape(size, size)
+                after = np.fromiter(map(places.get, words, repeat(size - 1)), np.int64, len(words))
+                before = np.roll(after, 1)
+                codes.append(after * landmarks + np.minimum(before, landmarks - 1))
+                codes.append((size + before) * landmarks + np.minimum(after, landmarks - 1))
+                waiting += 2 * len(words)
+                if waiting >= COUNTED_PAIRS:
+                    yield table(codes)
+                    codes, waiting = [], 0
+        yield table(codes)
+
+    row = F.expr(f"code div {landmarks}")
+    return (
+        texts.mapInArrow(count, "code long, n long")
+        .groupBy("code")
+        .agg(F.sum("n").alias("n"))
+        .select(
+            (row >= size).cast("int").alias("side"),
+            (row % size).cast("int").alias("word"),
+            (F.col("code") % landmarks).cast("int").alias("landmark"),
+            "n",
+        )
+    )
 
 
-def train(pairs: np.ndarray, width: int = WIDTH, steps: int = STEPS, noise: int = NOISE, rate: float = 0.05) -> np.ndarray:
-    """Fit the log-bilinear model to counts of (context, target) and return its log10 probabilities, which
-    add up to 1 for each context."""
+def train(pairs: np.ndarray, width: int = WIDTH, steps: int = STEPS, noise: int = NOISE, rate: float = 0.05) -> list[np.ndarray]:
+    """Fit the log-bilinear model to counts of (context, target): context vectors, target vectors and biases."""
     size, total = len(pairs), max(pairs.sum(), 1)
     rng = np.random.default_rng(3)
     share = (pairs.sum(axis=0) + 1) / (pairs.sum() + size)
     weights = [rng.normal(0, 0.1, (size, width)), rng.normal(0, 0.1, (size, width)), np.log(share)]
     data = pairs / total
     against = noise * np.outer(data.sum(axis=1), share)  # noise pairs for each pair of data
+    decay = DECAY / total
+
+    def rises(context: np.ndarray, target: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, ...]:
+        slope = _slope(data, against, context @ target.T + bias - np.log(noise * share))
+        return slope @ target - decay * context, slope.T @ context - decay * target, slope.sum(axis=0)
+
+    return _climb(weights, rises, steps, rate)
+
+
+def fit_words(data: np.ndarray, against: np.ndarray, fixed: np.ndarray, offset: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
+    """A vector and a bias for each row of ``data``, the counts of a word's neighbours, given their ``fixed``
+    vectors. ``against`` holds the expected noise, ``offset`` what the log-odds have besides vectors and bias."""
+    total = data.sum(axis=1, keepdims=True) + 1
+
+    def rises(vectors: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, ...]:
+        slope = _slope(data, against, vectors @ fixed.T + bias[:, None] + offset) / total
+        return slope @ fixed - FIT_DECAY / total * vectors, slope.sum(axis=1)
+
+    return _climb([np.zeros((len(data), fixed.shape[1]), np.float32), bias.copy()], rises, FIT_STEPS, 0.2)
+
+
+def _slope(data: np.ndarray, against: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """The slope of the contrastive log-likelihood by the log-odds of data against noise."""
+    return data - (data + against) * (0.5 + 0.5 * np.tanh(0.5 * odds))
+
+
+def _climb(weights: list[np.ndarray], rises: Callable, steps: int, rate: float) -> list[np.ndarray]:
+    """Adam: steps of even size along the mean slope."""
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in weights]
     for step in range(1, steps + 1):
-        context, target, bias = weights
-        odds = context @ target.T + bias - np.log(noise * share)
-        slope = data - (data + against) / (1 + np.exp(-odds))  # of the contrastive log-likelihood
-        decay = DECAY / total
-        rises = slope @ target - decay * context, slope.T @ context - decay * target, slope.sum(axis=0)
-        for w, (mean, square), up in zip(weights, moments, rises):
+        for w, (mean, square), up in zip(weights, moments, rises(*weights)):
             mean += 0.1 * (up - mean)
             square += 0.01 * (up**2 - square)
             w += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
-    context, target, bias = weights
-    scores = context @ target.T + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
+    return weights
+
+
+def _log_totals(vectors: np.ndarray, targets: np.ndarray, bias: np.ndarray, block: int = 4096) -> np.ndarray:
+    """For each context vector, the logarithm of the sum over all targets of their exponentiated scores."""
+    total = np.full(len(vectors), -np.inf)
+    for i in range(0, len(targets), block):
+        scores = vectors @ targets[i : i + block].T + bias[i : i + block]
+        most = scores.max(axis=1)
+        total = np.logaddexp(total, most + np.log(np.exp(scores - most[:, None]).sum(axis=1)))
+    return total
+
+
+def _fitted(near: DataFrame, side: int, landmarks: int, size: int, fit_block: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit all words of one side in Spark: their numbers, vectors, and one more figure for each."""
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches, 256):
+            lists = batch.column(1)
+            found = lists.flatten()
+            rows = np.repeat(np.arange(len(batch)), np.asarray(lists.value_lengths()))
+            data = np.zeros((len(batch), landmarks), np.float32)
+            data[rows, found.field("landmark").to_numpy()] = found.field("n").to_numpy()
+            words = batch.column(0).to_numpy()
+            vectors, figure = fit_block(words, data)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(list(vectors.astype(np.float32)), pa.list_(pa.float32())), pa.array(figure.astype(np.float64))],
+                ["word", "vector", "figure"],
+            )
+
+    rows = near.where(F.col("side") == side).repartition(1 + size // FITTED_WORDS, "word")
+    rows = rows.groupBy("word").agg(F.collect_list(F.struct("landmark", "n")).alias("near"))
+    out = rows.mapInArrow(fit_all, "word int, vector array<float>, figure double").toArrow()
+    vectors = out["vector"].combine_chunks().flatten().to_numpy().reshape(-1, WIDTH)
+    return out["word"].to_numpy(), vectors, out["figure"].to_numpy()
+
+
+def fit_vocabulary(texts: DataFrame, places: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Context and target vectors of all words in ``places`` and, last, of the class of all others. The product
+    of two is the log10 probability of the target after the context; biases and totals are part of them."""
+    spark = texts.sparkSession
+    size = len(places) + 1
+    landmarks = min(LANDMARKS, size)
+    near = written(spark, neighbours(texts, places, landmarks), new_work_dir(spark, "language-model"))
+    first = near.where("side = 0").groupBy("landmark", F.least("word", F.lit(landmarks - 1)).alias("target"))
+    first = first.agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.zeros((landmarks, landmarks))
+    pairs[first["landmark"], first["target"]] = first["n"]
+    context, target, bias = (w.astype(np.float32) for w in train(pairs))
+
+    counted = near.where("side = 0").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    share = np.ones(size)
+    share[counted["word"]] += counted["n"]
+    share = (share / share.sum()).astype(np.float32)
+    before = pairs.sum(axis=1).astype(np.float32)
+
+    def fit_target(words: np.ndarray, data: np.ndarray) -> list[np.ndarray]:
+        noise = NOISE * share[words, None]
+        return fit_words(data, noise * before, context, -np.log(noise), np.log(share[words]))
+
+    targets, biases = np.zeros((size, WIDTH), np.float32), np.log(share)
+    words, vectors, figures = _fitted(near, 0, landmarks, size, fit_target)
+    targets[words], biases[words] = vectors, figures
+
+    noise = (NOISE * (pairs.sum(axis=0) + 1) / (pairs.sum() + landmarks)).astype(np.float32)
+    shared = spark.sparkContext.broadcast((targets, biases))
+
+    def fit_context(words: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        against = data.sum(axis=1, keepdims=True) * noise
+        vectors, _ = fit_words(data, against, target, bias - np.log(noise), np.zeros(len(words), np.float32))
+        return vectors, _log_totals(vectors, *shared.value)
+
+    contexts, totals = np.zeros((size, WIDTH), np.float32), np.repeat(_log_totals(np.zeros((1, WIDTH)), targets, biases), size)
+    words, vectors, figures = _fitted(near, 1, landmarks, size, fit_context)
+    contexts[words], totals[words] = vectors, figures
+    ones = np.ones(size)
+    contexts = np.column_stack([contexts, ones, -totals]) / np.log(10)
+    return contexts.astype(np.float32), np.column_stack([targets, biases, ones]).astype(np.float32)
 
 
 @dataclass
 class Model:
-    """What scoring needs: all word counts (a table), the most frequent of them, and the classes."""
+    """What scoring needs: all word counts (a table), the most frequent of them, and the vectors of the
+    vocabulary, which are those of the first held words and of the class of all others."""
 
     counts: DataFrame
     held: dict[bytes, int]
     n_tokens: int
     n_words: int
-    table: np.ndarray
+    contexts: np.ndarray
+    targets: np.ndarray
 
 
 def fit(texts: DataFrame) -> Model:
@@ -132,14 +262,19 @@ def fit(texts: DataFrame) -> Model:
     spark = texts.sparkSession
     counts = written(spark, word_counts(texts), new_work_dir(spark, "language-model"))
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
+    vocabulary = 1 + int(VOCABULARY_GROWTH * n_tokens ** (1 / 3))
+    top = counts.orderBy(F.desc("n"), "word").limit(max(HELD_WORDS, vocabulary)).toArrow()
     held = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
     held = {END: held.pop(END, n_tokens and counts.where(F.octet_length("word") == 0).first()["n"]), **held}
-    return Model(counts, held, n_tokens, n_words, train(class_pairs(texts, _classes(held))))
+    places = {word: i for i, word in zip(range(vocabulary), held)}
+    return Model(counts, held, n_tokens, n_words, *fit_vocabulary(texts, places))
 
 
-def _classes(held: dict[bytes, int]) -> dict[bytes, int]:
-    return {word: i for i, (word, _) in zip(range(CLASSES), held.items())}
+def _text_score(contexts: np.ndarray, targets: np.ndarray, kinds: np.ndarray, block: int = 50_000) -> float:
+    """The log10 probability of a text given as numbers of its words; long texts go in blocks."""
+    before = np.roll(kinds, 1)
+    blocks = (slice(i, i + block) for i in range(0, len(kinds), block))
+    return sum(np.einsum("ij,ij->i", contexts[before[b]], targets[kinds[b]]).sum(dtype=np.float64) for b in blocks)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -150,18 +285,18 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     end is its one token. Rows repeat as in ``docs``, whose other columns are not read; an empty table gives
     no rows, and a model fitted on nothing gives finite scores."""
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((list(model.held), list(model.held.values()), model.table))
+    shared = spark.sparkContext.broadcast((list(model.held), list(model.held.values()), model.contexts, model.targets))
     n_tokens, n_words = model.n_tokens, model.n_words
-    classed = list(model.held.values())[:CLASSES]
+    classed = list(model.held.values())[: len(model.targets) - 1]
     base_total = np.log10(n_tokens + n_words + 1)
     rare_total = np.log10(n_tokens - sum(classed) + n_words - sum(n > 0 for n in classed) + 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, table = shared.value
+        words, counts, contexts, targets = shared.value
         places = dict(zip(words, range(len(words))))
         logs = np.log10(np.array([*counts, 0.0]) + 1)  # the last is that of words not held: added later
         known = np.append(np.array(counts) > 0, False)
-        rare = len(table) - 1
+        rare = len(targets) - 1
         row = TaskContext.get().partitionId() << 33
         for batch in parts(batches):
             rows = []
@@ -171,7 +306,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 kind = np.where((at < 0) | (at >= rare), rare, at)
                 others = Counter(found[i] for i in np.flatnonzero(at < 0))
                 base = logs[at].sum()
-                model_score = table[np.roll(kind, 1), kind].sum() + logs[at][kind == rare].sum()
+                model_score = _text_score(contexts, targets, kind) + logs[at][kind == rare].sum()
                 model_score -= rare_total * np.count_nonzero(kind == rare)
                 rows.append(
                     (row, len(at), int(known[at].sum()), base - base_total * len(at), model_score, list(others), list(others.values()))

@@ -227,7 +227,7 @@ def test_model_probabilities_add_up_and_beat_single_counts(spark, odd):
     texts = [" ".join(["ab cd ef gh"] * 20), " ".join(["gh ij kl ab"] * 20)] * 30
     docs = table(spark, texts)
     model = language_model.fit(docs.select("text"))
-    assert np.allclose((10**model.table).sum(axis=1), 1)
+    assert np.allclose((10 ** (model.contexts @ model.targets.T)).sum(axis=1), 1, atol=1e-4)
     counts = Counter(w for t in texts for w in [*t.split(), ""])
     rows = language_model.score(docs, model).collect()
     for r in rows:
@@ -245,11 +245,26 @@ def test_words_beyond_those_held_are_joined(spark, monkeypatch):
     docs = table(spark, [prose(i, 200) for i in range(20)])
     whole = {r.doc_id: r.base_score for r in language_model.score(docs, language_model.fit(docs.select("text"))).collect()}
     monkeypatch.setattr(language_model, "HELD_WORDS", 50)
-    monkeypatch.setattr(language_model, "CLASSES", 20)
-    few = {r.doc_id: r.base_score for r in language_model.score(docs, language_model.fit(docs.select("text"))).collect()}
+    monkeypatch.setattr(language_model, "VOCABULARY_GROWTH", 1)
+    monkeypatch.setattr(language_model, "LANDMARKS", 8)
+    model = language_model.fit(docs.select("text"))
+    assert len(model.targets) == 2 + int(model.n_tokens ** (1 / 3))
+    assert np.allclose((10 ** (model.contexts @ model.targets.T)).sum(axis=1), 1, atol=1e-4)
+    few = {r.doc_id: r.base_score for r in language_model.score(docs, model).collect()}
     assert few == pytest.approx(whole)
 
 
+def test_neighbours_equal_a_plain_count(odd):
+    places = {word: i for i, word in enumerate([b"", b"a", b"b", b"c"])}
+    found = {tuple(r[:3]): r.n for r in language_model.neighbours(odd.select("text"), places, 3).collect()}
+    plain = Counter()
+    for (text,) in odd.select("text").collect():
+        words = [places.get(w, 4) for w in language_model.tokens(text and text.encode())]
+        for before, after in zip([words[-1], *words], words):
+            plain.update([(0, after, min(before, 2)), (1, before, min(after, 2))])
+    assert found == plain
+
+
 def test_fingerprints_follow_the_text(spark, odd):
     text = prose(1, 400)
     half = text[:1000] + prose(2, 400)[:1000]
