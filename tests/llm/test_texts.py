@@ -322,6 +322,37 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(x), len(rows)))
 
 
+def test_vectors_with_a_common_direction_are_linked_by_few_comparisons(spark):
+    rng = np.random.default_rng(6)
+    mean = np.full(64, (0.7 / 64) ** 0.5)
+    vectors = mean + rng.standard_normal((4000, 64)) * (0.3 / 64) ** 0.5
+    vectors[3000:] = vectors[:1000] + rng.standard_normal((1000, 64)) * 0.038
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    assert 0.65 < cosines.mean() < 0.75
+    linked = (cosines >= 0.95).sum(axis=1) - 1
+    assert linked.sum() > 500
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embedding_dedup.near_vectors(table).collect()}
+    assert all(found[i] <= n for i, n in enumerate(linked))
+    assert sum(found.values()) >= 0.99 * linked.sum()
+    centre, taken, _ = embedding_dedup.calibrate(unit, 0.95)
+    ends = embedding_dedup.farthest_ends(unit - centre, taken)
+    shared = np.ones((4000, 4000))
+    for ends_of_set in np.moveaxis(ends, 1, 0):
+        at = np.zeros((4000, embedding_dedup.ENDS))
+        at[np.arange(4000)[:, None], ends_of_set] = 1
+        shared *= at @ at.T
+    assert shared.sum() < 0.15 * 4000**2
+
+
+def test_multiples_of_one_vector_are_all_linked(spark):
+    vector = np.random.default_rng(7).standard_normal(16)
+    rows = [(i, (vector * (i + 1)).tolist()) for i in range(50)] + [(50 + i, [i + 1.0]) for i in range(5)]
+    found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (49, 0) if i < 50 else (4, 50) for i in range(55)}
+
+
 def test_lists_hold_as_of_the_fetch_date(spark):
     changes = [
         ("spam", "bad.example", "2024-01-10", True), ("spam", "bad.example", "2024-01-10", True),
