@@ -136,14 +136,14 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
 
 def skewness(df: DataFrame, *cols: str) -> DataFrame:
     """Per column: n and bias-corrected sample skewness of the present values, null for n < 3,
-    0 for a constant column. One scan."""
+    0 for a constant column. One scan; tasks sum their values up before anything is shuffled."""
     n = F.count("v")
     size = n.cast("double")  # a product of counts can exceed a long
     adj = F.sqrt(size * (size - 1)) / (size - 2)
     skew = F.when(n < 3, F.lit(None).cast("double")).when(F.min("v") == F.max("v"), F.lit(0.0)).otherwise(F.skewness("v") * adj)
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "variable string")
-    found = names.join(present_values(df, list(cols)), "variable", "left").groupBy("variable")
-    return found.agg(n.cast("long").alias("n"), skew.alias("skew"))
+    found = present_values(df, list(cols)).groupBy("variable").agg(n.cast("long").alias("n"), skew.alias("skew"))
+    return names.join(found, "variable", "left").na.fill(0, ["n"])
 
 
 def with_weekend_parity(cells: DataFrame) -> DataFrame:

@@ -149,6 +149,14 @@ def test_hand_worked_profiles(spark):
     assert PR.skewness(df, "k").first()["skew"] == 0.0
 
 
+def test_skewness_shuffles_sums_not_values(spark):
+    """Values are summed up before the few variable names are joined, so no task gets all values of a variable."""
+    got = PR.skewness(spark.range(10).selectExpr("double(id) as a", "double(null) as b"), "a", "b")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+    assert {(r.variable, r.n, r.skew) for r in got.collect()} == {("a", 10, 0.0), ("b", 0, None)}
+
+
 def test_bootstrap_interval_holds_the_exact_one(spark):
     """Against resampling all rows themselves, and in a group of a single row."""
     rng = np.random.default_rng(4)
