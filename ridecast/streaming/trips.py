@@ -20,9 +20,14 @@ from ridecast.operators.cells import keyed_rows
 from ridecast.sources.tables import CELL_KEYS, DATE, HOUR, START, TRIPS_SCHEMA
 
 
-def trip_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Trip rows from the files at ``path`` as a stream, a file per micro-batch in file order."""
-    return spark.readStream.schema(TRIPS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+def trip_stream(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Trip rows from the files at ``path`` as a stream in file order, with the time ``arrived`` of their file
+    and their ``position`` in it.
+
+    Every micro-batch costs a round of tasks over the whole state, so it takes many files where many wait."""
+    files = spark.readStream.schema(TRIPS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    place = {"arrived": F.col("_metadata.file_modification_time"), "position": F.col("_metadata.row_index")}
+    return files.withColumns(place)
 
 
 def keep_current(counts: DataFrame, checkpoint: str) -> DataFrame:
@@ -40,11 +45,14 @@ def cell_counts(trips: DataFrame, checkpoint: str) -> DataFrame:
 
 
 def deduplicated_orders(trips: DataFrame, checkpoint: str) -> DataFrame:
-    """One row per order id: the columns of its first arrival and the number of copies seen."""
+    """One row per order id: the columns of its first arrival and the number of copies seen.
+
+    The first arrival is in the earliest micro-batch, there in the oldest file, and there the first row."""
     columns = [DATE, HOUR, START, "end_geo_id", "batch"]
-    rows = trips.where(F.col("id").isNotNull()).groupBy("id")
-    state = keep_current(rows.agg(F.first(F.struct(*columns)).alias("first"), F.count("*").alias("copies")), checkpoint)
-    return state.select("id", "first.*", F.col("count").alias("copies"))
+    rows = trips.where(F.col("id").isNotNull()).withColumn("seen", F.current_timestamp())
+    orders = rows.groupBy("id").agg(F.min(F.struct("seen", "arrived", "position", *columns)), F.count("*"))
+    state = keep_current(orders, checkpoint)
+    return state.select("id", *[f"min.{c}" for c in columns], F.col("count").alias("copies"))
 
 
 def zone_departures(trips: DataFrame, checkpoint: str) -> DataFrame:

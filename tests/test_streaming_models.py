@@ -48,6 +48,13 @@ def test_restart_resumes_without_double_counting(spark, odd, tmp_path):
     assert_matches_sql(run(), PS.STREAMING_CELL_COUNTS_SQL, odd)  # nothing new: nothing changes
 
 
+@pytest.mark.parametrize("job", [ST.deduplicated_orders])
+def test_waiting_files_are_taken_together(spark, odd, tmp_path, job):
+    spark.read.parquet(tables.table_path(odd, "trips")).repartition(6).write.parquet(str(tmp_path / "src"))
+    assert job(ST.trip_stream(spark, str(tmp_path / "src")), str(tmp_path / "checkpoint")).count() > 0
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 1
+
+
 def test_first_arrival_of_an_order_wins(spark, tmp_path):
     """The same ids in two deliveries, in one run and over a restart."""
     rows = spark.createDataFrame([(f"i{i}",) for i in range(40)], "id string")
