@@ -48,7 +48,7 @@ def test_restart_resumes_without_double_counting(spark, odd, tmp_path):
     assert_matches_sql(run(), PS.STREAMING_CELL_COUNTS_SQL, odd)  # nothing new: nothing changes
 
 
-@pytest.mark.parametrize("job", [ST.deduplicated_orders, ST.cell_counts])
+@pytest.mark.parametrize("job", [ST.deduplicated_orders, ST.cell_counts, ST.zone_departures])
 def test_waiting_files_are_taken_together(spark, odd, tmp_path, job):
     spark.read.parquet(tables.table_path(odd, "trips")).repartition(6).write.parquet(str(tmp_path / "src"))
     assert job(ST.trip_stream(spark, str(tmp_path / "src")), str(tmp_path / "checkpoint")).count() > 0
