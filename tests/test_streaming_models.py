@@ -134,6 +134,31 @@ def test_curve_in_growing_steps_equals_one_long_fit(spark):
     assert len(at_once) == 12 and in_steps == pytest.approx(at_once, abs=1e-12)
 
 
+def test_all_folds_and_the_final_model_grow_in_the_same_jobs(spark):
+    rows = [(float(i % 7), float(i % 5), float((i % 7) * 2 + (i % 3))) for i in range(300)]
+    df = spark.createDataFrame(rows, "a double, b double, y double").withColumn("k", F.monotonically_increasing_id())
+    data = M.with_folds(M.assemble(df, ["a", "b"]), ["k"], 5, 1).persist()
+    preset = replace(M.SHALLOW, min_instances=5, subsampling=1.0)
+    spark.sparkContext.setJobGroup("tuning", "tuning")
+    try:
+        model, curve = M.tuned(data, preset, 5, 8, 30, "y")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(curve) == 8 and len(spark.sparkContext.statusTracker().getJobIdsForGroup("tuning")) <= 2 * 8 + 8
+    alone = preset.regressor(M.best_round(curve), "y").fit(data)
+    places = [[[(s.node, s.feature, s.last) for s in t.splits] for t in m.trees] for m in (model, alone)]
+    assert places[0] == places[1] and len(model.trees) == M.best_round(curve)
+
+
+def test_first_tree_is_the_best_split_of_all_rows(spark, tmp_path):
+    df = spark.createDataFrame([(float(i % 4), 10.0 if i % 4 > 1 else 2.0) for i in range(80)], "a double, y double")
+    preset = M.Preset(max_depth=1, step_size=0.05, min_instances=1, feature_subset="all", subsampling=1.0, rounds=1)
+    data = M.assemble(df, ["a"])
+    preset.regressor(label="y").fit(data).save(str(tmp_path / "m"))
+    got = M.BoostedTrees.load(str(tmp_path / "m")).transform(data).select("prediction", "y").collect()
+    assert len(got) == 80 and all(r.prediction == pytest.approx(r.y, abs=1e-6) for r in got)
+
+
 def test_forecast_of_later_cells_covers_each_once(spark, sf001, tmp_path):
     short = replace(FC.BACKTEST, profile="online", max_rounds=2)
     cells = FC.forecast_vs_baseline(spark, sf001, str(tmp_path / "a"), short)
