@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ridecast.operators import boosting as B
 from ridecast.operators import models as M
 from ridecast.plans import forecast as FC
 from ridecast.plans import streaming as PS
@@ -150,6 +152,27 @@ def test_all_folds_and_the_final_model_grow_in_the_same_jobs(spark):
     assert places[0] == places[1] and len(model.trees) == M.best_round(curve)
 
 
+def test_tree_sums_and_values_equal_plain_ones():
+    """Two features summed up in one pass, and several trees looked up at once."""
+    draw = np.random.default_rng(3)
+    widths, n = [5, 2, 7], 500
+    bins = np.stack([draw.integers(0, w, n) for w in widths]).astype(np.uint8)
+    label, fold, drawn = draw.random(n), draw.integers(0, 2, n).astype(np.int32), draw.random(n) < 0.8
+    tree = B.Tree([B.Split(0, 0, 2, 1.0), B.Split(2, 2, 3, 1.0)], {1: 0.25, 5: 0.5, 6: 1.0})
+    ends = np.where(bins[0] <= 2, 1, np.where(bins[2] <= 3, 5, 6))
+    values = np.select([ends == 1, ends == 5], [0.25, 0.5], 1.0)
+    assert B.fitted([tree] * 9, bins) == pytest.approx(9 * values)
+    block = B.Block(bins, label, fold, np.zeros((2, n))).after([[tree], []])
+    level = B.Level(0, [0, 1, 2], [tree, B.Tree()], [[5, 6], [0]])
+    for found, fitted, known, nodes in zip(
+        B._sums(block, level, [1, None], widths, drawn), (values, 0), (fold != 1, fold >= 0), ([5, 6], [0])
+    ):
+        for k, node in enumerate(nodes):
+            rows = drawn & known & ((ends == node) | (node == 0))
+            plain = [[np.bincount(b[rows], w[rows], width) for b, width in zip(bins, widths)] for w in (label - fitted, np.ones(n))]
+            assert found[:, k] == pytest.approx(np.array([np.concatenate(p) for p in plain]), abs=1e-9)
+
+
 def test_first_tree_is_the_best_split_of_all_rows(spark, tmp_path):
     df = spark.createDataFrame([(float(i % 4), 10.0 if i % 4 > 1 else 2.0) for i in range(80)], "a double, y double")
     preset = M.Preset(max_depth=1, step_size=0.05, min_instances=1, feature_subset="all", subsampling=1.0, rounds=1)
