@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +107,15 @@ def test_new_rows_only_add_codes(spark, odd):
     assert july.exceptAll(both).count() == 0
     _assert_dense(both, "id", "id_new", {r[0] for r in trips.select("id").distinct().collect()})
     assert both.exceptAll(july).count() > 0 and dic.extended(both, trips).exceptAll(both).count() == 0
+
+
+def test_zones_are_encoded_before_the_large_keys(spark, capsys):
+    """A shuffle for ids, riders or drivers then carries codes of the zones, not their text."""
+    names = {"location": "location_id", "id": "id_new", "member_id": "member_id_new", "driver_id": "driver_id_new"}
+    codes = {k: spark.createDataFrame([("a", 0)], f"{k} string, {code} long") for k, code in names.items()}
+    trips = spark.createDataFrame([("a",) * 5], "id string, driver_id string, member_id string, start_geo_id string, end_geo_id string")
+    encoded = dic.encode_trips(trips, codes["location"], codes["id"], codes["member_id"], codes["driver_id"])
+    assert [tuple(r) for r in encoded.collect()] == [(0,) * 5]
+    encoded.explain(True)
+    last_to_first = re.findall(r"Join LeftOuter, \((\w+)#\d+L? <=> _v", capsys.readouterr().out)[:5]
+    assert set(last_to_first[3:]) == {"start_geo_id", "end_geo_id"}
