@@ -152,6 +152,21 @@ def test_all_folds_and_the_final_model_grow_in_the_same_jobs(spark):
     assert places[0] == places[1] and len(model.trees) == M.best_round(curve)
 
 
+def test_small_jobs_do_not_wait_for_garbage_collection(spark):
+    """Workers that have grown trees no longer look through their modules after every task."""
+    rows = [(float(i % 7), float(i % 3)) for i in range(300)]
+    data = M.assemble(spark.createDataFrame(rows, "a double, y double"), ["a"])
+    replace(M.SHALLOW, min_instances=5).regressor(2, "y").fit(data)
+
+    def spared(rows):
+        import gc
+
+        return [gc.get_freeze_count() > 10_000]
+
+    tasks = spark.sparkContext.defaultParallelism
+    assert any(spark.sparkContext.parallelize(range(tasks), tasks).mapPartitions(spared).collect())
+
+
 def test_tree_sums_and_values_equal_plain_ones():
     """Two features summed up in one pass, and several trees looked up at once."""
     draw = np.random.default_rng(3)
