@@ -17,6 +17,8 @@ from ridecast.functions.numeric import smoothed_ratio
 from ridecast.operators.features import DOW, EC, HC, HOL, RATE_EPS, SC, Y
 from ridecast.sources.tables import DATE, END, HOUR, START
 
+#: A task sorts its cells for five windows and holds them in memory meanwhile, so more cells take more tasks.
+CELLS_PER_TASK = 100_000
 #: Ends of the column names of each statistic.
 SPREAD = {"avg": "mean", "median": "median", "max": "max", "std": "std"}
 RANGE = {"mean": "mean", "median": "median", "max": "max", "min": "min"}
@@ -50,7 +52,7 @@ def _mean(column: str, *keys: str) -> Column:
 
 def route_features(cells: DataFrame) -> DataFrame:
     """Adds the running statistics of each cell's route, at any time and at its hour, weekday, kind of day and
-    part of the day, and ``_route_total``, the route's orders so far."""
+    part of the day, and ``_route_total``, the route's orders so far. ``cells`` are counted first."""
     route = (START, END)
     by_time = {"h": HOUR, "hol": HOL, "weekday": DOW, "hc": HC}
     found = {
@@ -63,7 +65,8 @@ def route_features(cells: DataFrame) -> DataFrame:
     }
     for name, time in by_time.items():
         found |= _statistics((time, *route), f"demand_count_{name}", SPREAD)
-    return cells.repartition(*route).withColumns(found)
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, -(-cells.count() // CELLS_PER_TASK))
+    return cells.repartition(tasks, *route).withColumns(found)
 
 
 def running_values(cells: DataFrame, keys: tuple[str, ...], found: dict[str, Column]) -> DataFrame:

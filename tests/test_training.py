@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,14 @@ def test_features_equal_those_fitted_on_earlier_dates(spark, odd, cells):
         assert_frames_match(got.where(F.col("create_date") == day), expected.select(columns).toPandas())
 
 
+def test_more_cells_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(R, "CELLS_PER_TASK", 10)
+    values = ["create_hour", FT.HOL, FT.DOW, FT.HC, FT.Y, "estimate_money_mean", "estimate_distance_mean", "estimate_term_mean"]
+    rows = [(f"s{i}", f"e{i}", dt.date(2017, 7, 1 + i % 9), *[i % 7] * len(values)) for i in range(1000)]
+    cells = spark.createDataFrame(rows, ["start_geo_id", "end_geo_id", "create_date", *values])
+    assert R.route_features(cells).rdd.getNumPartitions() == 100
+
+
 def test_orders_of_one_date_change_no_feature_up_to_it(cells):
     changed = cells.withColumn(FT.Y, F.when(F.col("create_date") == "2017-07-20", F.col(FT.Y) + 50).otherwise(F.col(FT.Y)))
     before, after = (R.leak_free_features(c).select(*CELL_KEYS, *R.FEATURES).where("create_date <= '2017-07-21'").persist() for c in (cells, changed))
